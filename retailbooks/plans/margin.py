@@ -129,12 +129,18 @@ def live_families(tables: Tables) -> DataFrame:
 # --------------------------------------------------------------------------- allocation and P&L
 
 def month_ledger(tables: Tables, periods: Periods) -> DataFrame:
-    """Per window end: the six freight columns and discounts dated exactly at the window end."""
-    accts = ledger.gl_month_accounts(tables, periods)
-    at_end = F.col("period_ending_date") == F.col("month_end")
-    pivot = ledger.gl_freight_pivot(accts).where(at_end).drop("period_ending_date")
-    disc = ledger.gl_discounts(accts).where(at_end).drop("period_ending_date")
-    return pivot.join(disc, "month_end", "full")
+    """Per window end: the six freight columns and discounts of ledger rows dated exactly at the end.
+
+    One conditional aggregation over the account totals gives both the
+    freight pivot and the discount sum (each null when the month has no such
+    account), instead of two aggregations joined back together.
+    """
+    accts = ledger.gl_month_accounts(tables, periods).where(F.col("period_ending_date") == F.col("month_end"))
+    acct = F.col("account")
+    aggs = [(-F.sum(F.when(acct.isin(*a), F.col("trans_amt")))).cast(MONEY_SUM).alias(name)
+            for name, a in ledger.FREIGHT_ACCOUNTS.items()]
+    disc = F.sum(F.when(ledger.in_text_range(acct, ledger.DISCOUNT_RANGE), F.col("trans_amt"))).cast(MONEY_SUM)
+    return accts.groupBy("month_end").agg(*aggs, disc.alias("discounts"))
 
 
 def with_month_totals(families: DataFrame) -> DataFrame:
@@ -202,39 +208,59 @@ def family_pnl(tables: Tables, periods: Periods) -> DataFrame:
 
 PNL_COLS = ["net_units", "net_sales", "sales_mix", "factory_cost", "freight", "burden"]
 
-
-def _side(pnl: DataFrame, prefix: str, freight: str) -> DataFrame:
-    sel = [F.col("month_end").alias(prefix + "month_end"), F.col("family").alias(prefix + "family")]
-    for c in PNL_COLS:
-        src = freight if c == "freight" else c
-        sel.append(F.col(src).alias(prefix + c))
-    return pnl.select(*sel)
-
-
 REPORT_COLS = ["mtd", "cy_family", "cy_net_units", "cy_net_sales", "cy_sales_mix", "cy_factory_cost", "cy_freight",
                "cy_burden", "py_family", "py_net_units", "py_net_sales", "py_sales_mix", "py_factory_cost",
                "py_freight", "py_burden", "cy_gm", "py_gm"]
 
 
-def _compare(cy: DataFrame, py: DataFrame, prior_offset_months: int) -> DataFrame:
-    j = cy.join(py, (cy["cy_family"] == py["py_family"])
-                & (F.last_day(F.add_months(cy["cy_month_end"], -prior_offset_months)) == py["py_month_end"]), "left")
+def year_over_year(pnl: DataFrame, report_months, prior_offset_months: int) -> DataFrame:
+    """Set each report month's family rows (CY) beside the rows ``prior_offset_months`` earlier (PY).
 
+    Every P&L row is tagged with the reports it feeds - as CY of its own
+    month and as PY of the month ``prior_offset_months`` later - and one
+    grouping per (report month, family) lays the two side by side.  This is
+    the left join of CY to PY on family, done without a self-join, so the
+    P&L pipeline runs once however many months are reported.
+
+    Output: mtd, family, has_cy, has_py and cy_*/py_* columns; CY uses the
+    zero-for-null freight, PY the raw one.
+    """
+    months = F.array(*[F.lit(m) for m in report_months])
+    roles = F.array(
+        F.struct(F.col("month_end").alias("mtd"), F.lit("cy").alias("role")),
+        F.struct(F.last_day(F.add_months("month_end", prior_offset_months)).alias("mtd"), F.lit("py").alias("role")))
+    tagged = pnl.select("*", F.explode(F.filter(roles, lambda r: F.array_contains(months, r["mtd"]))).alias("r"))
+    is_cy, is_py = F.col("r.role") == "cy", F.col("r.role") == "py"
+
+    def pick(cond, col):
+        return F.max(F.when(cond, F.col(col)))
+
+    aggs = [F.max(is_cy).alias("has_cy"), F.max(is_py).alias("has_py"),
+            F.max(F.when(is_cy, F.col("month_end"))).alias("cy_month_end"),
+            F.max(F.when(is_py, F.col("month_end"))).alias("py_month_end")]
+    for c in PNL_COLS:
+        aggs.append(pick(is_cy, "freight_zero" if c == "freight" else c).alias("cy_" + c))
+        aggs.append(pick(is_py, "freight_raw" if c == "freight" else c).alias("py_" + c))
+    return tagged.groupBy(F.col("r.mtd").alias("mtd"), "family").agg(*aggs)
+
+
+def _report(yoy: DataFrame) -> DataFrame:
     def gm(p):
         return (F.col(p + "net_sales") - F.col(p + "factory_cost") - F.col(p + "freight")
                 - F.col(p + "burden")).cast("decimal(18,0)")
 
-    return j.select(F.col("cy_month_end").alias("mtd"), *[c for c in REPORT_COLS[1:15]],
-                    gm("cy_").alias("cy_gm"), gm("py_").alias("py_gm"))
+    out = yoy.where(F.col("has_cy")).select(
+        "mtd", F.col("family").alias("cy_family"), *[F.col("cy_" + c) for c in PNL_COLS],
+        F.when(F.col("has_py"), F.col("family")).alias("py_family"), *[F.col("py_" + c) for c in PNL_COLS],
+        gm("cy_").alias("cy_gm"), gm("py_").alias("py_gm"))
+    return out.select(*REPORT_COLS)
 
 
 def gm_by_family(tables: Tables, as_of, prior_offset_months: int = 13) -> DataFrame:
     """The gross-margin-by-family report for run date ``as_of``, ordered by CY family."""
     p = gm_periods(as_of, prior_offset_months)
     pnl = family_pnl(tables, Periods([p.current, p.prior]))
-    cy = _side(pnl.where(F.col("month_end") == F.lit(p.current.end)), "cy_", "freight_zero")
-    py = _side(pnl.where(F.col("month_end") == F.lit(p.prior.end)), "py_", "freight_raw")
-    return _compare(cy, py, prior_offset_months).orderBy("cy_family")
+    return _report(year_over_year(pnl, [p.current.end], prior_offset_months)).orderBy("cy_family")
 
 
 def gm_by_family_history(tables: Tables, first_month_end, last_month_end,
@@ -245,10 +271,17 @@ def gm_by_family_history(tables: Tables, first_month_end, last_month_end,
         raise ValueError("no month end in range")
     needed = sorted(set(ends) | {month_end(e, -prior_offset_months) for e in ends})
     pnl = family_pnl(tables, Periods.months(needed))
-    cy_months = [F.lit(e) for e in ends]
-    cy = _side(pnl.where(F.col("month_end").isin(*cy_months)), "cy_", "freight_zero")
-    py = _side(pnl, "py_", "freight_raw")
-    return _compare(cy, py, prior_offset_months)
+    return _report(year_over_year(pnl, ends, prior_offset_months))
+
+
+def gm_py_only_families(tables: Tables, as_of, prior_offset_months: int = 13) -> DataFrame:
+    """Prior-year family rows with no current-year row of the same family."""
+    p = gm_periods(as_of, prior_offset_months)
+    pnl = family_pnl(tables, Periods([p.current, p.prior]))
+    yoy = year_over_year(pnl, [p.current.end], prior_offset_months)
+    out = yoy.where(F.col("has_py") & ~F.col("has_cy"))
+    return out.select("mtd", "py_month_end", F.col("family").alias("py_family"), "py_net_units", "py_net_sales",
+                      "py_factory_cost", "py_freight", "py_burden")
 
 
 def gm_family_pnl(tables: Tables, from_date, to_date, zero_if_null: bool) -> DataFrame:
@@ -267,19 +300,6 @@ def gm_freight_allocation(tables: Tables, from_date, to_date, zero_if_null: bool
                         "burden", "discounts")
 
 
-def gm_py_only_families(tables: Tables, as_of, prior_offset_months: int = 13) -> DataFrame:
-    """Prior-year family rows with no current-year row of the same family."""
-    p = gm_periods(as_of, prior_offset_months)
-    pnl = family_pnl(tables, Periods([p.current, p.prior]))
-    cy = pnl.where(F.col("month_end") == F.lit(p.current.end)).select(F.col("family").alias("cy_family"))
-    py = pnl.where(F.col("month_end") == F.lit(p.prior.end))
-    out = py.join(cy, py["family"] == cy["cy_family"], "left_anti")
-    return out.select(F.lit(p.current.end).alias("mtd"), F.col("month_end").alias("py_month_end"),
-                      F.col("family").alias("py_family"), F.col("net_units").alias("py_net_units"),
-                      F.col("net_sales").alias("py_net_sales"), F.col("factory_cost").alias("py_factory_cost"),
-                      F.col("freight_raw").alias("py_freight"), F.col("burden").alias("py_burden"))
-
-
 # --------------------------------------------------------------------------- diagnostics
 
 def family_sales_mix(tables: Tables, from_date, to_date) -> DataFrame:

@@ -20,7 +20,7 @@ day-level result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
@@ -167,16 +167,16 @@ def three_rollups(daily: DataFrame, keys=()) -> DataFrame:
                       rules.sort_order(display).alias("sort_order"))
 
 
-def grand_totals(rollups: DataFrame, keys=()) -> DataFrame:
-    """The eight report totals as one row (per ``keys``); a total over no rows is null."""
+def _total_columns(w=None):
     cash = F.col("type") == "CashTable"
     rev = F.col("group_name") == "Revolving"
     epni = F.col("group_name") == "EPNI"
 
     def s(cond, c, t):
-        return F.sum(F.when(cond, F.col(c))).cast(t)
+        total = F.sum(F.when(cond, F.col(c)))
+        return (total.over(w) if w is not None else total).cast(t)
 
-    aggs = [
+    return [
         s(cash, "current_amt", MONEY_SUM).alias("tot_current_amt"),
         s(cash, "current_orders", "bigint").alias("tot_current_orders"),
         s(cash, "prior_amt", MONEY_SUM).alias("prior_tot_amt"),
@@ -186,18 +186,29 @@ def grand_totals(rollups: DataFrame, keys=()) -> DataFrame:
         s(epni, "current_amt", MONEY_SUM).alias("tot_epni_amt"),
         s(epni, "prior_amt", MONEY_SUM).alias("tot_prior_epni_amt"),
     ]
-    if keys:
-        return rollups.groupBy(*keys).agg(*aggs)
-    return rollups.agg(*aggs)
+
+
+def grand_totals(rollups: DataFrame) -> DataFrame:
+    """The eight report totals as one row; a total over no rows is null."""
+    return rollups.agg(*_total_columns())
+
+
+def with_grand_totals(rollups: DataFrame, keys=()) -> DataFrame:
+    """Append the eight totals to every roll-up row.
+
+    The totals are window sums over the roll-up rows of the same report
+    (``keys``).  The roll-up holds a few dozen rows per report, so the window
+    is cheap, and unlike a join to a separately aggregated total it does not
+    make Spark compute the invoice pipeline a second time.
+    """
+    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    return rollups.select("*", *_total_columns(w))
 
 
 def plan_sales_by_plan(tables: Tables, end) -> DataFrame:
     """The completed-sales-by-plan report for run date ``end``."""
     rollups = three_rollups(plan_daily_sales(tables, end))
-    totals = grand_totals(rollups)
-    # The roll-ups are a few dozen rows and the totals one row: a broadcast
-    # nested-loop join of one row, never a shuffle of fact data.
-    return rollups.crossJoin(F.broadcast(totals)).select(*ROLLUP_COLS, "sort_order", *TOTALS)
+    return with_grand_totals(rollups).select(*ROLLUP_COLS, "sort_order", *TOTALS)
 
 
 def plan_sales_history(tables: Tables, first_end, last_end) -> DataFrame:
@@ -238,8 +249,7 @@ def plan_sales_history(tables: Tables, first_end, last_end) -> DataFrame:
         F.when(in_prior, F.col("orders")).alias("prior_orders"),
     )
     rollups = three_rollups(tagged, keys=["report_end"])
-    totals = grand_totals(rollups, keys=["report_end"])
-    out = rollups.join(totals, "report_end")
+    out = with_grand_totals(rollups, keys=["report_end"])
     return out.select("report_end", *ROLLUP_COLS, "sort_order", *TOTALS)
 
 
@@ -276,7 +286,7 @@ def plan_month_order_counts(tables: Tables) -> DataFrame:
                       (F.col("day_order_sum") - F.col("month_orders")).alias("excess"), "amount")
 
 
-def plan_month_orders_approx(tables: Tables, rsd: float = 0.01) -> DataFrame:
+def plan_month_orders_approx(tables: Tables, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct completed orders per month and group (HyperLogLog++)."""
     base = completed_with_groups(tables)
     return base.groupBy(F.last_day("invoice_date").alias("month_end"), "group_name").agg(
@@ -290,7 +300,6 @@ def plan_group_month_share(tables: Tables) -> DataFrame:
     g = base.groupBy(F.last_day("invoice_date").alias("month_end"), "group_name").agg(
         F.sum("tot_invc_amt").cast(MONEY_SUM).alias("amount"))
     # Window over the small month x group result, partitioned by month.
-    from pyspark.sql import Window
     month_amount = F.sum("amount").over(Window.partitionBy("month_end")).cast(MONEY_SUM)
     g = g.select("*", month_amount.alias("month_amount"))
     share = F.when(F.col("month_amount") == 0, F.lit(None)).otherwise(
@@ -305,7 +314,6 @@ def plan_mtd_running(tables: Tables) -> DataFrame:
     invoice day in the month, so the running count is a running sum and no
     set of order ids is ever collected per group.
     """
-    from pyspark.sql import Window
     base = completed_with_groups(tables).select(
         "group_name", "invoice_date", "order_id", "tot_invc_amt", F.last_day("invoice_date").alias("m"))
     day = base.groupBy("group_name", "m", "invoice_date").agg(

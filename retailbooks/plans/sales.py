@@ -123,7 +123,7 @@ def product_month_volume(tables: Tables) -> DataFrame:
         F.max(F.col("p_id").isNotNull()).alias("known_product"))
 
 
-def product_month_orders_approx(tables: Tables, rsd: float = 0.01) -> DataFrame:
+def product_month_orders_approx(tables: Tables, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct orders per product and month (HyperLogLog++, partial per task).
 
     The sketch merges map-side, so the hot product's rows are never gathered
