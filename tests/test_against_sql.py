@@ -14,16 +14,22 @@ from .compare import assert_same
 STATEMENTS = oracle_statements()
 
 
-@pytest.fixture(scope="module")
-def duck(sf_dir):
+# sf0.01 is a scaled sample; "odd" is a small copy with nulls, repeated rows and repeated keys.
+DATASETS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=DATASETS)
+def dataset(request, data_root):
+    folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
     for name in SCHEMAS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(sf_dir, name + '.parquet')}')")
-    return con
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name + '.parquet')}')")
+    return folder, con
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_sql(name, spark, sf_dir, duck):
-    got = getattr(jobs, name)(spark, sf_dir).toPandas()
+def test_query_matches_sql(name, spark, dataset):
+    folder, duck = dataset
+    got = getattr(jobs, name)(spark, folder).toPandas()
     want = duck.execute(STATEMENTS[name]).df()
     assert_same(got, want, name)
