@@ -26,6 +26,7 @@ from .functions.periods import Periods, as_date, month_end, month_start
 from .plans import ledger, margin, plan_sales, sales
 from .sources import ingest
 from .sources.tables import Tables
+from .session import configure
 from .storage import job_path
 from .streaming import daily_sales, family_sales, invoice_state
 
@@ -399,7 +400,7 @@ def main(argv=None) -> None:
     p.add_argument("out")
     p.add_argument("--param", action="append", default=[], help="name=value, e.g. end=2025-06-30")
     a = p.parse_args(argv)
-    spark = SparkSession.builder.appName(f"retailbooks {a.job}").getOrCreate()
+    spark = configure(SparkSession.builder.appName(f"retailbooks {a.job}")).getOrCreate()
     params = dict(kv.split("=", 1) for kv in a.param)
     if a.job == "plan_sales_by_plan":
         t = _tables(spark, a.tables_dir)

@@ -42,12 +42,18 @@ ROLLUP_SUMS = ["net_sales", "net_units", "volume", *PARTS, "factory_cost"]
 # --------------------------------------------------------------------------- sales side
 
 def sales_detail_preagg(tables: Tables, periods: Periods) -> DataFrame:
-    """Report-filtered item sales of the window(s), summed per order item and keys."""
+    """Report-filtered item sales of the window(s), summed per order item and keys.
+
+    Rows are partitioned by order id before summing: every later join and
+    aggregation of the item pipeline is keyed on order id, so with
+    co-partitioning on key subsets allowed (see `retailbooks.session`) this
+    is the only shuffle of item sales before the product lookup.
+    """
     sd = tables["sales_detail"].select(
         "category_id", "order_id", "order_item_id", "source_id", "product_id", "group_id",
         "net_units", "net_sales", "net_cost", "trans_date", "written_flag", "kit_status", "store_id",
         "product_type_id")
-    sd = periods.restrict(sd, "trans_date").where(rules.report_sales_filter(sd))
+    sd = periods.restrict(sd, "trans_date").where(rules.report_sales_filter(sd)).repartition("order_id")
     return sd.groupBy("month_end", "category_id", "order_id", "order_item_id", "source_id", "product_id",
                       "group_id").agg(
         F.sum("net_units").cast(MONEY_SUM).alias("net_units"),
@@ -69,7 +75,7 @@ def sales_invoice_join(tables: Tables, periods: Periods) -> DataFrame:
 def direct_ship_freight(tables: Tables, periods: Periods) -> DataFrame:
     """Direct-ship freight per order item from product-info rows created inside the window."""
     ipi = tables["item_product_info"].select("order_id", "item_id", "addon3_cost", "date_created")
-    ipi = periods.restrict(ipi, "date_created")
+    ipi = periods.restrict(ipi, "date_created").repartition("order_id")
     return ipi.groupBy("month_end", "order_id", "item_id").agg(
         F.sum("addon3_cost").cast(MONEY_SUM).alias("direct_ship_freight"))
 

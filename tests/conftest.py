@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from retailbooks.session import configure
+
 
 @pytest.fixture(scope="session")
 def data_root():
@@ -19,7 +21,7 @@ def sf_dir(data_root):
 def spark():
     # Tests give the session its own shared folder, as a cluster's settings would.
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    s = (SparkSession.builder.master("local[8]")
+    s = (configure(SparkSession.builder.master("local[8]"))
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
          .config("spark.sql.session.timeZone", "UTC")
