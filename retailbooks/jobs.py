@@ -144,6 +144,10 @@ def plan_mtd_running(spark, tables_dir):
     return plan_sales.plan_mtd_running(_tables(spark, tables_dir))
 
 
+def plan_store_month_sales(spark, tables_dir):
+    return plan_sales.plan_store_month_sales(_tables(spark, tables_dir))
+
+
 def plan_unmapped_ids(spark, tables_dir):
     return plan_sales.plan_unmapped_ids(_tables(spark, tables_dir))
 
@@ -248,6 +252,11 @@ def gm_by_family_history(spark, tables_dir, first_month_end=None, last_month_end
     return margin.gm_by_family_history(t, *_month_range(t, first_month_end, last_month_end))
 
 
+def gm_family_trend(spark, tables_dir, first_month_end=None, last_month_end=None):
+    t = _tables(spark, tables_dir)
+    return margin.gm_family_trend(t, *_month_range(t, first_month_end, last_month_end))
+
+
 def gm_py_only_families(spark, tables_dir, as_of=None):
     t = _tables(spark, tables_dir)
     return margin.gm_py_only_families(t, _as_of(t, as_of))

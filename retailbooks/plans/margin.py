@@ -290,6 +290,20 @@ def gm_py_only_families(tables: Tables, as_of, prior_offset_months: int = 13) ->
                       "py_factory_cost", "py_freight", "py_burden")
 
 
+def gm_family_trend(tables: Tables, first_month_end, last_month_end) -> DataFrame:
+    """Each family's monthly P&L (as the current-year report shows it) for every month in a range.
+
+    One pass over all months; gross margin is computed as in the report.
+    """
+    ends = month_ends_between(first_month_end, last_month_end)
+    if not ends:
+        raise ValueError("no month end in range")
+    pnl = family_pnl(tables, Periods.months(ends))
+    gm = (F.col("net_sales") - F.col("factory_cost") - F.col("freight_zero") - F.col("burden")).cast("decimal(18,0)")
+    return pnl.select("month_end", "family", "net_units", "net_sales", "sales_mix", "factory_cost",
+                      F.col("freight_zero").alias("freight"), "burden", gm.alias("gm"))
+
+
 def gm_family_pnl(tables: Tables, from_date, to_date, zero_if_null: bool) -> DataFrame:
     """One period's family P&L (freight null-as-zero when ``zero_if_null``)."""
     pnl = family_pnl(tables, Periods.single(from_date, to_date))

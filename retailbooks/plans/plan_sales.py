@@ -332,6 +332,15 @@ def plan_mtd_running(tables: Tables) -> DataFrame:
     )
 
 
+def plan_store_month_sales(tables: Tables) -> DataFrame:
+    """Completed invoice amount and distinct orders per store, month and plan group."""
+    base = completed_with_groups(tables, cols=("order_id", "invoice_date", "tot_invc_amt", "store_id"))
+    return base.groupBy("store_id", F.last_day("invoice_date").alias("month_end"), "group_name").agg(
+        F.sum("tot_invc_amt").cast(MONEY_SUM).alias("amount"),
+        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        F.count("*").cast("bigint").alias("rows"))
+
+
 def plan_unmapped_ids(tables: Tables) -> DataFrame:
     """Completed payment plan ids that reach no plan group, with their volume."""
     inv = completed_invoices(tables).where(F.col("finance_payment_type_id").isNotNull())

@@ -85,3 +85,12 @@ def test_period_windows():
     assert (p.current.start, p.current.end) == (dt.date(2026, 11, 1), dt.date(2026, 11, 30))
     assert (p.prior.start, p.prior.end) == (dt.date(2025, 10, 1), dt.date(2025, 10, 31))
     assert month_end(dt.date(2024, 1, 31), 1) == dt.date(2024, 2, 29)
+
+
+def test_family_trend_month_equals_single_month_pnl(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    trend = margin.gm_family_trend(t, dt.date(2024, 10, 31), dt.date(2024, 11, 30)).toPandas()
+    for m in (dt.date(2024, 10, 31), dt.date(2024, 11, 30)):
+        one = margin.gm_family_pnl(t, m.replace(day=1), m, True).toPandas()
+        part = trend[trend["month_end"] == m].drop(columns="gm").reset_index(drop=True)
+        assert_same(part, one, f"trend {m}")
