@@ -48,9 +48,18 @@ def trailing_sum_on_grid(monthly: DataFrame, keys, month_col: str, value: str, m
         F.col(month_col).alias("src"))
     shifted = shifted.select(*keys, _month_key(F.add_months("src", F.col("k")), month_end).alias(month_col), "v")
     trail = shifted.groupBy(*keys, month_col).agg(F.sum("v").alias("t12m"))
-    out = grid.join(monthly.select(*keys, month_col, value), [*keys, month_col], "left") \
-        .join(trail, [*keys, month_col], "left") \
-        .crossJoin(F.broadcast(start))
+    # Keys are compared null-safely: a null key (e.g. an unknown family) is a series of its own.
+    vals = monthly.select(*[F.col(k).alias("_v_" + k) for k in keys], F.col(month_col).alias("_v_m"), value)
+    trl = trail.select(*[F.col(k).alias("_t_" + k) for k in keys], F.col(month_col).alias("_t_m"), "t12m")
+
+    def on(prefix, m):
+        cond = F.col(month_col) == F.col(m)
+        for k in keys:
+            cond = cond & F.col(k).eqNullSafe(F.col(prefix + k))
+        return cond
+
+    out = (grid.join(vals, on("_v_", "_v_m"), "left").join(trl, on("_t_", "_t_m"), "left")
+           .crossJoin(F.broadcast(start)))
     elapsed = F.months_between(F.trunc(month_col, "month"), F.trunc("grid_start", "month")).cast("int") + 1
     return out.select(
         *keys, month_col,
