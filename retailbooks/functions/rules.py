@@ -48,28 +48,42 @@ MERCH_PRODUCT_TYPE = "1"
 COMPLETED_TRANS_CODE = "0"
 
 
-def replace_all(col: Column, pairs) -> Column:
+def exact(col: Column) -> Column:
+    """Text as compared by default: byte-wise."""
+    return col
+
+
+def loose(col: Column) -> Column:
+    """Normal form for a case-insensitive comparison blind to trailing blanks."""
+    return F.upper(F.rtrim(col))
+
+
+def replace_all(col: Column, pairs, ignore_case: bool = False) -> Column:
     for old, new in pairs:
-        col = F.replace(col, F.lit(old), F.lit(new))
+        if ignore_case:
+            # (?i) with \Q...\E: the old text as a literal, matched in any case.
+            col = F.regexp_replace(col, "(?i)\\Q" + old + "\\E", new)
+        else:
+            col = F.replace(col, F.lit(old), F.lit(new))
     return col
 
 
-def plan_group_key(group_name: Column) -> Column:
-    return replace_all(group_name, GROUP_KEY_RENAMES)
+def plan_group_key(group_name: Column, ignore_case: bool = False) -> Column:
+    return replace_all(group_name, GROUP_KEY_RENAMES, ignore_case)
 
 
-def plan_group_display(group_key: Column) -> Column:
-    return replace_all(group_key, GROUP_DISPLAY_RENAMES)
+def plan_group_display(group_key: Column, ignore_case: bool = False) -> Column:
+    return replace_all(group_key, GROUP_DISPLAY_RENAMES, ignore_case)
 
 
-def revolving_bucket(plan_id: Column) -> Column:
-    return replace_all(plan_id, [(p, "Other") for p in REVOLVING_MINOR_PLANS])
+def revolving_bucket(plan_id: Column, ignore_case: bool = False) -> Column:
+    return replace_all(plan_id, [(p, "Other") for p in REVOLVING_MINOR_PLANS], ignore_case)
 
 
-def sort_order(group_name: Column) -> Column:
+def sort_order(group_name: Column, norm=exact) -> Column:
     expr = None
     for name, rank in SORT_RANK:
-        cond = group_name == F.lit(name)
+        cond = norm(group_name) == norm(F.lit(name))
         expr = F.when(cond, F.lit(rank)) if expr is None else expr.when(cond, F.lit(rank))
     return expr.otherwise(F.lit(OTHER_RANK)).cast("int")
 

@@ -189,8 +189,8 @@ def family_pnl(tables: Tables, periods: Periods) -> DataFrame:
     items = sales_item_rollup(tables, periods)
     alloc = freight_allocation(sales_family_rollup(items), month_ledger(tables, periods))
     live = live_families(tables).select(F.col("family_id").alias("family"))
-    # Live families are a short list of product families: broadcast.
-    rows = alloc.join(lookup(live), "family")
+    # Both sides are a few rows per family here; Spark broadcasts by measured size.
+    rows = alloc.join(live, "family")
     g = rows.groupBy("month_end", rules.report_family(F.col("family")).alias("family")).agg(
         F.sum("net_sales").alias("ns"), F.sum("net_units").alias("u"), F.sum("factory_cost").alias("fc"),
         F.sum("freight_zero").alias("frz"), F.sum("freight_raw").alias("frr"), F.sum("volume").alias("vol"),
@@ -409,7 +409,7 @@ def gm_dropped_sales(tables: Tables, from_date, to_date) -> DataFrame:
         F.lit("no_invoice").alias("reason"), "family", "net_sales")
     fam = sales_family_rollup(sales_item_rollup(tables, periods))
     live = live_families(tables).select(F.col("family_id").alias("family"))
-    not_live = fam.join(lookup(live), "family", "left_anti").select(
+    not_live = fam.join(live, "family", "left_anti").select(
         F.lit("family_not_live").alias("reason"), "family", "net_sales")
     return no_inv.unionByName(not_live).groupBy("reason", "family").agg(
         F.count("*").cast("bigint").alias("items"), F.sum("net_sales").cast(MONEY_SUM).alias("net_sales"))
@@ -420,7 +420,7 @@ def gm_misc_multiplier(tables: Tables, from_date, to_date) -> DataFrame:
     periods = Periods.single(from_date, to_date)
     fam = sales_family_rollup(sales_item_rollup(tables, periods))
     live = live_families(tables).select(F.col("family_id").alias("family"))
-    members = fam.join(lookup(live), "family").where(F.col("family").isin(*rules.MISC_FAMILIES)).agg(
+    members = fam.join(live, "family").where(F.col("family").isin(*rules.MISC_FAMILIES)).agg(
         F.count_distinct("family").alias("members"))
     mgl = month_ledger(tables, periods).select("burden", "discounts")
     one = tables.spark.range(1).select(F.lit(periods.last).alias("month_end"))

@@ -143,34 +143,44 @@ def eni_rollup(daily: DataFrame) -> DataFrame:
     return out.select(F.lit("ENI").alias("type"), "rollup_key", F.col("rollup_key").alias("group_name"), *MEASURES)
 
 
-def three_rollups(daily: DataFrame, keys=()) -> DataFrame:
+def three_rollups(daily: DataFrame, keys=(), norm=rules.exact) -> DataFrame:
     """The three roll-ups stacked with a sort rank, in one pass over the day rows.
 
     Each day row is tagged with every roll-up it belongs to (one to three
     tags), exploded and grouped once; the result equals the union of
     `rename_rollup`, `revolving_bucket` and `eni_rollup`.  ``keys`` are extra
-    grouping columns (the report month when several reports are built at once).
+    grouping columns (the report month when several reports are built at
+    once).  ``norm`` is the text comparison: `rules.exact` by default,
+    `rules.loose` for the case- and trailing-blank-insensitive variant, where
+    roll-up keys equal under it are grouped and shown by their smallest
+    spelling.
     """
+    ci = norm is not rules.exact
     g, p = F.col("group_name"), F.col("plan_id")
+    eni = norm(p).startswith(norm(F.lit(rules.ENI_PREFIX))) if ci else p.startswith(rules.ENI_PREFIX)
     tags = F.array(
-        F.struct(F.lit("CashTable").alias("type"), rules.plan_group_key(g).alias("rollup_key")),
-        F.when(g == rules.REVOLVING_GROUP,
-               F.struct(F.lit("RevolvingTable").alias("type"), rules.revolving_bucket(p).alias("rollup_key"))),
-        F.when(p.startswith(rules.ENI_PREFIX), F.struct(F.lit("ENI").alias("type"), p.alias("rollup_key"))),
+        F.struct(F.lit("CashTable").alias("type"), rules.plan_group_key(g, ci).alias("rollup_key")),
+        F.when(norm(g) == norm(F.lit(rules.REVOLVING_GROUP)),
+               F.struct(F.lit("RevolvingTable").alias("type"), rules.revolving_bucket(p, ci).alias("rollup_key"))),
+        F.when(eni, F.struct(F.lit("ENI").alias("type"), p.alias("rollup_key"))),
     )
     exploded = daily.select(*keys, F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("t"), *MEASURES)
-    out = exploded.groupBy(*keys, F.col("t.type").alias("type"), F.col("t.rollup_key").alias("rollup_key")).agg(
-        *_sum_measures())
-    display = F.when(F.col("type") == "CashTable", rules.plan_group_display(F.col("rollup_key"))).otherwise(
+    exploded = exploded.select(*keys, "t.type", "t.rollup_key", *MEASURES)
+    if ci:
+        out = exploded.groupBy(*keys, "type", norm(F.col("rollup_key")).alias("_k")).agg(
+            F.min("rollup_key").alias("rollup_key"), *_sum_measures()).drop("_k")
+    else:
+        out = exploded.groupBy(*keys, "type", "rollup_key").agg(*_sum_measures())
+    display = F.when(F.col("type") == "CashTable", rules.plan_group_display(F.col("rollup_key"), ci)).otherwise(
         F.col("rollup_key"))
     return out.select(*keys, "type", "rollup_key", display.alias("group_name"), *MEASURES,
-                      rules.sort_order(display).alias("sort_order"))
+                      rules.sort_order(display, norm).alias("sort_order"))
 
 
-def _total_columns(w=None):
+def _total_columns(w=None, norm=rules.exact):
     cash = F.col("type") == "CashTable"
-    rev = F.col("group_name") == "Revolving"
-    epni = F.col("group_name") == "EPNI"
+    rev = norm(F.col("group_name")) == norm(F.lit("Revolving"))
+    epni = norm(F.col("group_name")) == norm(F.lit("EPNI"))
 
     def s(cond, c, t):
         total = F.sum(F.when(cond, F.col(c)))
@@ -193,7 +203,7 @@ def grand_totals(rollups: DataFrame) -> DataFrame:
     return rollups.agg(*_total_columns())
 
 
-def with_grand_totals(rollups: DataFrame, keys=()) -> DataFrame:
+def with_grand_totals(rollups: DataFrame, keys=(), norm=rules.exact) -> DataFrame:
     """Append the eight totals to every roll-up row.
 
     The totals are window sums over the roll-up rows of the same report
@@ -202,7 +212,7 @@ def with_grand_totals(rollups: DataFrame, keys=()) -> DataFrame:
     make Spark compute the invoice pipeline a second time.
     """
     w = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    return rollups.select("*", *_total_columns(w))
+    return rollups.select("*", *_total_columns(w, norm))
 
 
 def plan_sales_by_plan(tables: Tables, end) -> DataFrame:
@@ -375,21 +385,35 @@ def plan_id_collation_gaps(tables: Tables) -> DataFrame:
 def plan_sales_by_plan_collated(tables: Tables, end) -> DataFrame:
     """The plan report with text compared case-insensitively and blind to trailing blanks.
 
-    Plan ids, group names and the roll-up keys are compared under the
-    UTF8_LCASE_RTRIM collation, the closest Spark equivalent of the default
-    collation of the database the report was written for.  Displayed text
-    keeps the first spelling in byte order of each collated group.
+    This is how the database the report was written for compares text by
+    default.  Plan ids join plans on their normal form (upper case, trailing
+    blanks removed), the completed-code test ignores trailing blanks, group
+    renames and plan folding replace substrings case-insensitively, and
+    roll-up keys equal under the normal form are one row, shown by their
+    smallest spelling, so the result does not depend on row order.
     """
-    coll = "UTF8_LCASE_RTRIM"
-    inv = tables["invoice_headers"].withColumn(
-        "finance_payment_type_id", F.collate(F.col("finance_payment_type_id"), coll)).withColumn(
-        "trans_code_id", F.collate(F.col("trans_code_id"), coll))
-    plans = tables["finance_plans"].withColumn("plan_id", F.collate(F.col("plan_id"), coll))
-    groups = tables["plan_groups"].withColumn("group_name", F.collate(F.col("group_name"), coll))
-    collated = tables.with_frames(invoice_headers=inv, finance_plans=plans, plan_groups=groups)
-    out = plan_sales_by_plan(collated, end)
-    return out.select(*[F.col(c).cast("string").alias(c) if c in ("type", "rollup_key", "group_name") else F.col(c)
-                        for c in out.columns])
+    norm = rules.loose
+    w = plan_windows(end)
+    inv = tables["invoice_headers"].where(norm(F.col("trans_code_id")) == norm(F.lit(rules.COMPLETED_TRANS_CODE)))
+    inv = inv.where(w.span.contains(F.col("invoice_date"))).select(
+        "order_id", "invoice_date", "tot_invc_amt", "finance_payment_type_id")
+    plans = tables["finance_plans"].select(norm(F.col("plan_id")).alias("plan_norm"), "group_id")
+    groups = tables["plan_groups"].select(F.col("group_id").alias("pg_group_id"), "group_name")
+    j = inv.join(lookup(plans), norm(inv["finance_payment_type_id"]) == plans["plan_norm"], "left")
+    j = j.join(lookup(groups), j["group_id"] == groups["pg_group_id"], "left")
+    j = _report_keys(j)
+    daily = j.groupBy("invoice_date", norm(F.col("r_plan_id")).alias("pn"), norm(F.col("r_group_name")).alias("gn")
+                      ).agg(F.min("r_plan_id").alias("plan_id"), F.min("r_group_name").alias("group_name"),
+                            F.sum("tot_invc_amt").alias("amt"), F.count_distinct("order_id").alias("orders"))
+    in_cur = w.current.contains(F.col("invoice_date"))
+    in_prior = w.prior.contains(F.col("invoice_date"))
+    daily = daily.select(
+        "plan_id", "group_name",
+        F.when(in_cur, F.col("amt")).alias("current_amt"), F.when(in_prior, F.col("amt")).alias("prior_amt"),
+        F.when(in_cur, F.col("orders")).alias("current_orders"),
+        F.when(in_prior, F.col("orders")).alias("prior_orders"))
+    rollups = three_rollups(daily, norm=norm)
+    return with_grand_totals(rollups, norm=norm).select(*ROLLUP_COLS, "sort_order", *TOTALS)
 
 
 def trailing_12m_plan_sales(tables: Tables) -> DataFrame:

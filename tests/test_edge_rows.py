@@ -210,3 +210,19 @@ def test_family_pnl_and_empty_report_without_discounts(spark):
     assert pnl["ACCENTS"]["sales_mix"] == "250.00%"
     empty = _margin_tables(spark, with_discounts=False)
     assert margin.gm_family_pnl(empty, d(2024, 6, 1), d(2024, 6, 30), True).count() == 0
+
+
+def test_collated_plan_report(plan_tables):
+    t, end = plan_tables
+    extra = t["invoice_headers"].sparkSession.createDataFrame(
+        [(20, 1, d(2024, 6, 7), D("3.00"), "0 ", "revc1 ", 0, "1", ts(d(2024, 6, 7)))],
+        t["invoice_headers"].schema)
+    t = t.with_frames(invoice_headers=t["invoice_headers"].unionByName(extra))
+    exact = _by_key(plan_sales.plan_sales_by_plan(t, end))
+    loose = _by_key(plan_sales.plan_sales_by_plan_collated(t, end))
+    # 'eni12' joins ENI plans only when case is ignored.
+    assert ("ENI", "eni12") not in exact and ("ENI", "eni12") in loose
+    # 'revc1 ' with code '0 ' counts as a revolving plan folded to Other.
+    assert loose[("RevolvingTable", "Other")]["current_amt"] == exact[("RevolvingTable", "Other")]["current_amt"] + D("3.00")
+    again = _by_key(plan_sales.plan_sales_by_plan_collated(t, end))
+    assert again == loose
