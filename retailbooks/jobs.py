@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from .functions.periods import Periods, as_date, month_end, month_start
 from .plans import ledger, margin, plan_sales, sales
-from .sources import ingest
+from .sources import ingest, state
 from .sources.tables import Tables
 from .session import configure
-from .storage import job_path
+from .storage import job_path, source_key
 from .streaming import daily_sales, family_sales, invoice_state
 
 
@@ -313,7 +313,6 @@ def _view(fn):
 
 
 sales_detail_repeats = _view(sales.sales_detail_repeats)
-sales_detail_current_state = _view(sales.sales_detail_current_state)
 store_month_sales = _view(sales.store_month_sales)
 product_month_volume = _view(sales.product_month_volume)
 product_month_orders_approx = _view(sales.product_month_orders_approx)
@@ -344,8 +343,19 @@ def sales_detail_rejects(spark, tables_dir, from_date=None, to_date=None):
     return sales.sales_detail_rejects(t, *_window(t, from_date, to_date))
 
 
-def invoice_current_state(spark, tables_dir):
-    return sales.invoice_current_state(_tables(spark, tables_dir)["invoice_headers"])
+def invoice_current_state(spark, tables_dir, table_path=None):
+    """Merge the invoice table into the stored versions and return the current state."""
+    t = _tables(spark, tables_dir)
+    versions = state.merge_invoice_versions(spark, t["invoice_headers"],
+                                            table_path or job_path(spark, "state", source_key(tables_dir), "invoice_versions"))
+    return sales.invoice_current_state(versions)
+
+
+def sales_detail_current_state(spark, tables_dir, table_path=None):
+    """Merge the sales table into the stored loads and return one row per sales record."""
+    t = _tables(spark, tables_dir)
+    loads = state.merge_sales_loads(spark, t["sales_detail"], table_path or job_path(spark, "state", source_key(tables_dir), "sales_loads"))
+    return state.sales_current_state(loads)
 
 
 def stale_report_months(spark, tables_dir, since=None):
@@ -362,13 +372,13 @@ def stale_report_months(spark, tables_dir, since=None):
 def sales_detail_ingest(spark, tables_dir, table_path=None):
     t = _tables(spark, tables_dir)
     return ingest.ingest(spark, "sales_detail", t.path("sales_detail"),
-                         table_path or job_path(spark, "tables", "sales_detail"))
+                         table_path or job_path(spark, "tables", source_key(tables_dir), "sales_detail"))
 
 
 def invoice_headers_ingest(spark, tables_dir, table_path=None):
     t = _tables(spark, tables_dir)
     return ingest.ingest(spark, "invoice_headers", t.path("invoice_headers"),
-                         table_path or job_path(spark, "tables", "invoice_headers"))
+                         table_path or job_path(spark, "tables", source_key(tables_dir), "invoice_headers"))
 
 
 def _stream_source(t: Tables, name: str) -> str:
@@ -379,19 +389,19 @@ def _stream_source(t: Tables, name: str) -> str:
 def invoice_state_stream(spark, tables_dir, out_dir=None):
     t = _tables(spark, tables_dir)
     return invoice_state.run_invoice_state_stream(
-        spark, _stream_source(t, "invoice_headers"), out_dir or job_path(spark, "streams", "invoice_state"))
+        spark, _stream_source(t, "invoice_headers"), out_dir or job_path(spark, "streams", source_key(tables_dir), "invoice_state"))
 
 
 def completed_sales_daily_stream(spark, tables_dir, out_dir=None):
     t = _tables(spark, tables_dir)
     return daily_sales.run_completed_sales_daily_stream(
-        spark, t, _stream_source(t, "invoice_headers"), out_dir or job_path(spark, "streams", "daily_sales"))
+        spark, t, _stream_source(t, "invoice_headers"), out_dir or job_path(spark, "streams", source_key(tables_dir), "daily_sales"))
 
 
 def family_month_sales_stream(spark, tables_dir, out_dir=None):
     t = _tables(spark, tables_dir)
     return family_sales.run_family_month_sales_stream(
-        spark, t, _stream_source(t, "sales_detail"), out_dir or job_path(spark, "streams", "family_sales"))
+        spark, t, _stream_source(t, "sales_detail"), out_dir or job_path(spark, "streams", source_key(tables_dir), "family_sales"))
 
 
 # ---------------------------------------------------------------- writing reports

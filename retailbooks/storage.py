@@ -8,6 +8,8 @@ The library never chooses a machine-local folder itself.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -20,3 +22,10 @@ def work_dir(spark: SparkSession) -> str:
 
 def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "retailbooks", *parts])
+
+
+def source_key(tables_dir: str) -> str:
+    """Short stable name for a source folder, so state kept for different sources never mixes."""
+    norm = tables_dir.rstrip("/")
+    base = norm.rsplit("/", 1)[-1] or "root"
+    return f"{base}-{hashlib.sha1(norm.encode()).hexdigest()[:10]}"

@@ -85,3 +85,24 @@ def test_ingest_is_rerun_safe_and_checks_schema(spark, small_dir):
     assert second.where(F.col("month_end") != F.last_day("trans_date")).count() == 0
     with pytest.raises(SchemaMismatch):
         ingest.ingest(spark, "invoice_headers", t.path("sales_detail"), out + "_bad")
+
+
+def test_current_state_merges_are_rerun_safe(spark, small_dir):
+    from retailbooks.plans.sales import sales_detail_current_state
+    from retailbooks.sources import state
+    t = Tables(spark, small_dir)
+    inv_path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/versions"
+    rows = t["invoice_headers"]
+    older = rows.where(F.col("loaded_at") < F.lit("2025-01-01").cast("timestamp"))
+    state.merge_invoice_versions(spark, older, inv_path)
+    state.merge_invoice_versions(spark, rows, inv_path)
+    again = invoice_current_state(state.merge_invoice_versions(spark, rows, inv_path)).toPandas()
+    assert_same(again, invoice_current_state(rows).toPandas(), "invoice merge")
+
+    sd_path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/loads"
+    sd = t["sales_detail"]
+    early = sd.where(F.col("loaded_at") < F.lit("2025-01-01").cast("timestamp"))
+    state.merge_sales_loads(spark, early, sd_path)
+    state.merge_sales_loads(spark, sd, sd_path)
+    got = state.sales_current_state(state.merge_sales_loads(spark, sd, sd_path)).toPandas()
+    assert_same(got, sales_detail_current_state(t).toPandas(), "sales merge")
