@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import sinks
 from .functions.periods import Periods, as_date, month_end, month_start
 from .plans import ledger, margin, plan_sales, sales
 from .sources import ingest, state
@@ -406,10 +407,38 @@ def family_month_sales_stream(spark, tables_dir, out_dir=None):
 
 # ---------------------------------------------------------------- writing reports
 
-def write_report(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write a report partitioned by its month column; a rerun replaces only the months it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+def write_plan_report(spark, tables_dir, out, end=None):
+    """Write the plan report for one run date into ``out``, partitioned by report_end."""
+    t = _tables(spark, tables_dir)
+    e = _end(t, end)
+    sinks.write_months(plan_sales.plan_sales_by_plan(t, e).withColumn("report_end", F.lit(e)), out, "report_end")
+
+
+def write_gm_report(spark, tables_dir, out, as_of=None):
+    """Write the margin report for one run date into ``out``, partitioned by mtd (its CY month)."""
+    sinks.write_months(gm_by_family(spark, tables_dir, as_of), out, "mtd")
+
+
+def write_plan_history(spark, tables_dir, out, first_end=None, last_end=None, chunk_months=12):
+    t = _tables(spark, tables_dir)
+    first, last = _plan_range(t, first_end, last_end)
+    return sinks.write_history(spark, lambda a, b: plan_sales.plan_sales_history(t, a, b), out, "report_end",
+                               first, last, chunk_months)
+
+
+def write_gm_history(spark, tables_dir, out, first_month_end=None, last_month_end=None, chunk_months=12):
+    t = _tables(spark, tables_dir)
+    first, last = _month_range(t, first_month_end, last_month_end)
+    return sinks.write_history(spark, lambda a, b: margin.gm_by_family_history(t, a, b), out, "mtd",
+                               first, last, chunk_months)
+
+
+WRITERS = {
+    "plan_sales_by_plan": write_plan_report,
+    "gm_by_family": write_gm_report,
+    "plan_sales_history": write_plan_history,
+    "gm_by_family_history": write_gm_history,
+}
 
 
 def main(argv=None) -> None:
@@ -421,21 +450,10 @@ def main(argv=None) -> None:
     a = p.parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"retailbooks {a.job}")).getOrCreate()
     params = dict(kv.split("=", 1) for kv in a.param)
-    if a.job == "plan_sales_by_plan":
-        t = _tables(spark, a.tables_dir)
-        end = _end(t, params.get("end"))
-        df = plan_sales.plan_sales_by_plan(t, end).withColumn("report_end", F.lit(end))
-        write_report(df, a.out, "report_end")
-        return
-    df = globals()[a.job](spark, a.tables_dir, **params)
-    if a.job == "gm_by_family":
-        write_report(df, a.out, "mtd")
-    elif a.job == "plan_sales_history":
-        write_report(df, a.out, "report_end")
-    elif a.job == "gm_by_family_history":
-        write_report(df, a.out, "mtd")
+    if a.job in WRITERS:
+        WRITERS[a.job](spark, a.tables_dir, a.out, **params)
     else:
-        df.write.mode("overwrite").parquet(a.out)
+        globals()[a.job](spark, a.tables_dir, **params).write.mode("overwrite").parquet(a.out)
 
 
 if __name__ == "__main__":

@@ -180,11 +180,15 @@ def freight_allocation(families: DataFrame, month_gl: DataFrame) -> DataFrame:
         "freight_zero"))
 
 
-def family_pnl(tables: Tables, periods: Periods) -> DataFrame:
+def family_pnl(tables: Tables, periods: Periods, dedupe_misc: bool = False) -> DataFrame:
     """Family P&L per window in thousands, with both freight variants.
 
     Columns: month_end, family, net_units, net_sales, sales_mix,
     factory_cost, freight_zero, freight_raw, burden.
+
+    As published, the month's discounts and burden are summed once per
+    member family into MISC (so MISC carries them several times);
+    ``dedupe_misc`` counts them once per reported family instead.
     """
     items = sales_item_rollup(tables, periods)
     alloc = freight_allocation(sales_family_rollup(items), month_ledger(tables, periods))
@@ -194,7 +198,8 @@ def family_pnl(tables: Tables, periods: Periods) -> DataFrame:
     g = rows.groupBy("month_end", rules.report_family(F.col("family")).alias("family")).agg(
         F.sum("net_sales").alias("ns"), F.sum("net_units").alias("u"), F.sum("factory_cost").alias("fc"),
         F.sum("freight_zero").alias("frz"), F.sum("freight_raw").alias("frr"), F.sum("volume").alias("vol"),
-        F.sum("discounts").alias("ds"), F.sum("burden").alias("bu"),
+        (F.max("discounts") if dedupe_misc else F.sum("discounts")).alias("ds"),
+        (F.max("burden") if dedupe_misc else F.sum("burden")).alias("bu"),
         F.max("tot_net_sales").alias("tns"), F.max("tot_volume").alias("tv"))
     k = F.lit(1000)
     share = ratio(F.col("ns"), F.col("tns"))
@@ -262,10 +267,14 @@ def _report(yoy: DataFrame) -> DataFrame:
     return out.select(*REPORT_COLS)
 
 
-def gm_by_family(tables: Tables, as_of, prior_offset_months: int = 13) -> DataFrame:
-    """The gross-margin-by-family report for run date ``as_of``, ordered by CY family."""
+def gm_by_family(tables: Tables, as_of, prior_offset_months: int = 13, dedupe_misc: bool = False) -> DataFrame:
+    """The gross-margin-by-family report for run date ``as_of``, ordered by CY family.
+
+    ``prior_offset_months`` = 12 compares with the same month a year earlier
+    instead of the published thirteen; ``dedupe_misc`` see `family_pnl`.
+    """
     p = gm_periods(as_of, prior_offset_months)
-    pnl = family_pnl(tables, Periods([p.current, p.prior]))
+    pnl = family_pnl(tables, Periods([p.current, p.prior]), dedupe_misc)
     return _report(year_over_year(pnl, [p.current.end], prior_offset_months)).orderBy("cy_family")
 
 
