@@ -49,8 +49,10 @@ def sales_detail_rejects(tables: Tables, from_date, to_date) -> DataFrame:
 
 def sales_detail_repeats(tables: Tables) -> DataFrame:
     """Groups of two or more rows equal in every column but the load time."""
-    sd = tables["sales_detail"]
-    # Grouping by every business column compares nulls as equal.
+    # Grouping by every business column compares nulls as equal.  Records are
+    # almost all distinct, so rows are partitioned by order id once and grouped
+    # within partitions, with no second shuffle.
+    sd = tables["sales_detail"].repartition("order_id")
     g = sd.groupBy(*SALES_RECORD).agg(F.count("*").alias("copies"),
                                       F.count_distinct("loaded_at").alias("load_times"))
     g = g.where(F.col("copies") > 1)
@@ -62,7 +64,7 @@ def sales_detail_repeats(tables: Tables) -> DataFrame:
 
 def sales_detail_current_state(tables: Tables) -> DataFrame:
     """One row per distinct sales record at its latest load time, with its copy count."""
-    return tables["sales_detail"].groupBy(*SALES_RECORD).agg(
+    return tables["sales_detail"].repartition("order_id").groupBy(*SALES_RECORD).agg(
         F.max("loaded_at").alias("loaded_at"), F.count("*").cast("bigint").alias("copies")
     ).select(*SALES_COLS, "copies")
 
@@ -77,7 +79,10 @@ def invoice_current_state(invoices: DataFrame) -> DataFrame:
     """
     key = ["order_id", "source_id", "invoice_date"]
     rest = [c for c in INVOICE_COLS if c not in key and c not in ("loaded_at", "tot_invc_amt")]
-    versions = invoices.select(*key, F.struct(*[c for c in INVOICE_COLS if c not in key]).alias("v")).distinct()
+    # Partitioned by order id once: de-duplication and the per-key pick both
+    # run within partitions.
+    versions = invoices.repartition("order_id").select(
+        *key, F.struct(*[c for c in INVOICE_COLS if c not in key]).alias("v")).distinct()
     g = versions.groupBy(*key).agg(
         F.max(F.struct(F.col("v.loaded_at"), F.col("v.tot_invc_amt"), *[F.col("v." + c) for c in rest])).alias("w"),
         F.count("*").cast("bigint").alias("versions"))

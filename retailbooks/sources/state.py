@@ -46,28 +46,38 @@ def _touched_months(df: DataFrame):
 
 
 def merge_invoice_versions(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    new = rows.select(*INVOICE_COLS).distinct().withColumn("month_end", F.last_day("invoice_date"))
+    new = rows.select(*INVOICE_COLS).repartition("order_id").distinct().withColumn(
+        "month_end", F.last_day("invoice_date"))
     months = _touched_months(new)
     if months:
         old = _stored(spark, path, months)
-        merged = new if old is None else new.unionByName(old.select(*INVOICE_COLS, "month_end")).distinct()
-        _overwrite_months(merged.checkpoint(), path)
+        if old is None:
+            _overwrite_months(new, path)
+        else:
+            merged = new.unionByName(old.select(*INVOICE_COLS, "month_end")).distinct()
+            # The stored months are read and rewritten: materialise first.
+            _overwrite_months(merged.checkpoint(), path)
     return spark.read.parquet(path).select(*INVOICE_COLS)
 
 
 def merge_sales_loads(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    new = rows.groupBy(*SALES_COLS).agg(F.count("*").alias("n")).withColumn("month_end", F.last_day("trans_date"))
+    new = rows.repartition("order_id").groupBy(*SALES_COLS).agg(F.count("*").alias("n")).withColumn(
+        "month_end", F.last_day("trans_date"))
     months = _touched_months(new)
     if months:
         old = _stored(spark, path, months)
-        both = new if old is None else new.unionByName(old.select(*SALES_COLS, "n", "month_end"))
-        merged = both.groupBy(*SALES_COLS, "month_end").agg(F.max("n").alias("n"))
-        _overwrite_months(merged.checkpoint(), path)
+        if old is None:
+            _overwrite_months(new, path)
+        else:
+            both = new.unionByName(old.select(*SALES_COLS, "n", "month_end"))
+            merged = both.groupBy(*SALES_COLS, "month_end").agg(F.max("n").alias("n"))
+            # The stored months are read and rewritten: materialise first.
+            _overwrite_months(merged.checkpoint(), path)
     return spark.read.parquet(path)
 
 
 def sales_current_state(loads: DataFrame) -> DataFrame:
     """One row per sales record: newest load time and total copies over all loads."""
-    return loads.groupBy(*SALES_RECORD).agg(
+    return loads.repartition("order_id").groupBy(*SALES_RECORD).agg(
         F.max("loaded_at").alias("loaded_at"), F.sum("n").cast("bigint").alias("copies")
     ).select(*SALES_COLS, "copies")
