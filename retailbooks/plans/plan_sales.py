@@ -296,11 +296,12 @@ def plan_month_order_counts(tables: Tables) -> DataFrame:
                       (F.col("day_order_sum") - F.col("month_orders")).alias("excess"), "amount")
 
 
-def plan_month_orders_approx(tables: Tables, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct completed orders per month and group (HyperLogLog++)."""
+def plan_month_orders_approx(tables: Tables, lg_k: int = 12) -> DataFrame:
+    """Approximate distinct completed orders per month and group, from mergeable sketches."""
+    from .sales import approx_distinct
     base = completed_with_groups(tables)
     return base.groupBy(F.last_day("invoice_date").alias("month_end"), "group_name").agg(
-        F.approx_count_distinct("order_id", rsd).cast("bigint").alias("orders_approx"),
+        approx_distinct("order_id", lg_k).alias("orders_approx"),
         F.sum("tot_invc_amt").cast(MONEY_SUM).alias("amount"))
 
 

@@ -128,16 +128,23 @@ def product_month_volume(tables: Tables) -> DataFrame:
         F.max(F.col("p_id").isNotNull()).alias("known_product"))
 
 
-def product_month_orders_approx(tables: Tables, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct orders per product and month (HyperLogLog++, partial per task).
+def approx_distinct(col: str, lg_k: int = 12):
+    """Distinct-count estimate from a DataSketches HLL sketch (about 1.6% relative error).
 
-    The sketch merges map-side, so the hot product's rows are never gathered
-    in one task as they would be for an exact distinct count.
+    Small groups stay exact: the sketch keeps a list of hashed values until
+    it fills, and switches to 2^lg_k registers only for large groups.
+    Sketches merge map-side, so no group's values are ever gathered in one
+    place.
     """
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    return F.greatest(F.round(est), F.lit(1)).cast("bigint")
+
+
+def product_month_orders_approx(tables: Tables, lg_k: int = 12) -> DataFrame:
+    """Approximate distinct orders per product and month, hot product included."""
     sd = tables["sales_detail"]
     return sd.groupBy(F.last_day("trans_date").alias("month_end"), "product_id").agg(
-        F.count("*").cast("bigint").alias("rows"),
-        F.greatest(F.approx_count_distinct("order_id", rsd), F.lit(1)).cast("bigint").alias("orders_approx"))
+        F.count("*").cast("bigint").alias("rows"), approx_distinct("order_id", lg_k).alias("orders_approx"))
 
 
 def family_month_returns(tables: Tables) -> DataFrame:
