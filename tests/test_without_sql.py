@@ -133,3 +133,44 @@ def test_invoice_ingest_round_trip(spark, sf_dir):
     assert rows_of(got) == rows_of(want)
     again = jobs.invoice_headers_ingest(spark, sf_dir, table_path=out)
     assert again.count() == len(want)
+
+
+def test_freight_balance_law_holds_where_inputs_are_complete(spark):
+    """Made-up complete inputs: allocated freight adds up to the ledger within 0.5 per family."""
+    from decimal import Decimal as D
+
+    from retailbooks.sources.tables import from_rows
+    day = dt.date(2024, 6, 12)
+    stamp = dt.datetime(2024, 6, 13, 1, 0)
+    sales_rows, costs, ipi, cats, prods = [], [], [], [], []
+    for k in range(30):
+        order, fam = 100 + k, ["ALPHA", "BETA", "GAMMA", "DELTA"][k % 4]
+        cats.append((f"C{k}", fam, "x"))
+        prods.append((k, D(f"{1 + k % 7}.25"), D("1.00"), "p", D("1.00")))
+        sales_rows.append((order, 1, 1, f"C{k}", k, "DRCT-01" if k % 5 == 0 else "STD", D(f"{100 + k}.00"), D("0"),
+                           D("0"), D("0"), D(f"{(k * 37) % 900 + 13}.17"), D(f"{(k * 11) % 500 + 7}.03"), D("0"),
+                           day, "0", "C", "5", "1", stamp))
+        costs.append((order, 1, D(f"{k % 9 + 1}.11"), D(f"{k % 4 + 1}.07"), D(f"{k % 6 + 2}.35")))
+        ipi.append((order, 1, D(f"{k % 3 + 1}.50"), day))
+    inv = [(100 + k, 1, day, D("1.00"), "0", None, 0, "5", stamp) for k in range(30)]
+    gl = [(1, "405100", D("-123.45"), dt.date(2024, 6, 30), "1"), (2, "405300", D("-67.89"), dt.date(2024, 6, 30), "1"),
+          (3, "405000", D("-210.10"), dt.date(2024, 6, 30), "1"), (4, "405400", D("-55.55"), dt.date(2024, 6, 30), "1"),
+          (5, "405600", D("-33.33"), dt.date(2024, 6, 30), "1"), (6, "406200", D("-11.11"), dt.date(2024, 6, 30), "1"),
+          (7, "405200", D("-99.99"), dt.date(2024, 6, 30), "1"), (8, "310000", D("-77.77"), dt.date(2024, 6, 30), "1")]
+    t = Tables(spark, frames={
+        "sales_detail": from_rows(spark, "sales_detail", sales_rows),
+        "invoice_headers": from_rows(spark, "invoice_headers", inv),
+        "invoice_item_costs": from_rows(spark, "invoice_item_costs", costs),
+        "item_product_info": from_rows(spark, "item_product_info", ipi),
+        "categories": from_rows(spark, "categories", cats),
+        "products": from_rows(spark, "products", prods),
+        "dim_products": from_rows(spark, "dim_products", [(k, "ALPHA", 0, "1") for k in range(3)]),
+        "gl_totals": from_rows(spark, "gl_totals", gl),
+        "chart_accounts": from_rows(spark, "chart_accounts", []),
+        "finance_dims": from_rows(spark, "finance_dims", []),
+    })
+    m = dt.date(2024, 6, 30)
+    row = margin.freight_allocation_balance(t, m, m).toPandas().iloc[0]
+    assert row["families"] == 4
+    assert float(row["ledger_freight"]) == -round(123.45 + 67.89 + 210.10 + 55.55 + 33.33 + 11.11, 2)
+    assert abs(float(row["difference"])) <= 0.5 * row["families"]
