@@ -7,6 +7,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailbooks.plans import ledger, margin, plan_sales
 from retailbooks.functions.periods import Periods
@@ -226,3 +227,34 @@ def test_collated_plan_report(plan_tables):
     assert loose[("RevolvingTable", "Other")]["current_amt"] == exact[("RevolvingTable", "Other")]["current_amt"] + D("3.00")
     again = _by_key(plan_sales.plan_sales_by_plan_collated(t, end))
     assert again == loose
+
+
+def test_missing_freight_account_zero_for_cy_null_for_py(spark):
+    # The made-up ledger has no direct-ship freight account (405400).
+    t = _margin_tables(spark)
+    cy = {r["family"]: r["freight"] for r in margin.gm_family_pnl(t, d(2024, 6, 1), d(2024, 6, 30), True).collect()}
+    py = {r["family"]: r["freight"] for r in margin.gm_family_pnl(t, d(2024, 6, 1), d(2024, 6, 30), False).collect()}
+    assert set(cy) == set(py) == {"ACCENTS", "MISC"}
+    assert all(v == 0 for v in cy.values()) and all(v is None for v in py.values())
+
+
+def test_prior_year_only_family_is_left_out_of_the_report(spark):
+    t = _margin_tables(spark)
+    py_day = d(2023, 5, 10)
+    extra_sales = from_rows(spark, "sales_detail", [
+        (9, 1, 1, "C2", 200, "STD", D("100.00"), D("0"), D("0"), D("0"), D("400.00"), D("100.00"), D("0"),
+         py_day, "0", "C", "5", "1", ts(py_day)),
+        (9, 2, 1, "C1", 100, "STD", D("100.00"), D("0"), D("0"), D("0"), D("600.00"), D("100.00"), D("0"),
+         py_day, "0", "C", "5", "1", ts(py_day))])
+    extra_inv = from_rows(spark, "invoice_headers", [(9, 1, py_day, D("1.00"), "0", None, 0, "5", ts(py_day))])
+    extra_gl = from_rows(spark, "gl_totals", [(20, "310000", D("-10.00"), d(2023, 5, 31), "1")])
+    t = t.with_frames(sales_detail=t["sales_detail"].unionByName(extra_sales),
+                      invoice_headers=t["invoice_headers"].unionByName(extra_inv),
+                      gl_totals=t["gl_totals"].unionByName(extra_gl))
+    # Only PROMO (shown as MISC) and ACCENTS sell in PY; make CY lose MISC by dropping its item.
+    t = t.with_frames(sales_detail=t["sales_detail"].where(~((F.col("order_id") == 1) & (F.col("order_item_id") == 2))))
+    report = {r["cy_family"]: r for r in margin.gm_by_family(t, d(2024, 7, 15)).collect()}
+    assert set(report) == {"ACCENTS"}
+    assert report["ACCENTS"]["py_family"] == "ACCENTS" and report["ACCENTS"]["py_sales_mix"] == "60.00%"
+    only = margin.gm_py_only_families(t, d(2024, 7, 15)).collect()
+    assert [(r["py_family"], r["py_month_end"]) for r in only] == [("MISC", d(2023, 5, 31))]
