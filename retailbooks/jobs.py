@@ -9,7 +9,7 @@ Run-date parameters default to the latest month present in the data:
 * ``from_date``/``to_date``: the latest sales month;
 * history ranges: every month of the data.
 
-Each function returns a lazy DataFrame; `write_report` and the ``main``
+Each function returns a lazy DataFrame; the ``write_*`` functions and ``main``
 entry point write results.  Jobs that own state (ingest, streams) write
 under the shared folder named by ``spark.checkpoint.dir``.
 """
@@ -19,7 +19,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from . import sinks

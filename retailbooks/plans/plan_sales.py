@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.numeric import MONEY_SUM, money
-from ..functions.periods import Periods, month_ends_between, plan_windows
+from ..functions.periods import month_ends_between, plan_windows
 from ..operators.joins import lookup
 from ..sources.tables import Tables
 
@@ -428,6 +428,3 @@ def trailing_12m_plan_sales(tables: Tables) -> DataFrame:
     return out.select("group_name", "month_end", F.col("amount").cast(MONEY_SUM).alias("amount"),
                       F.col("t12m").cast(MONEY_SUM).alias("t12m_amount"),
                       F.col("months_in_window").cast("int").alias("months_in_window"))
-
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["Periods"]
