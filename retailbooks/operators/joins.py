@@ -2,12 +2,15 @@
 
 Lookup tables of the reports (plans, plan groups, categories, chart of
 accounts, finance dimensions and the like) are hand-kept code lists of a few
-hundred rows at most, whatever the fact volume.  They are broadcast, which
-also keeps null fact keys (a quarter of invoices carry no plan) from piling
-into one shuffle partition.  Anything derived from fact data is joined
-without a hint: Spark broadcasts it only when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checks at run time),
-otherwise it shuffles.
+hundred rows at most, whatever the fact volume.  `lookup` broadcasts such a
+table after checking its size: it counts at most ``limit + 1`` rows (a tiny
+job that stops early) and only marks the table for broadcast when it is
+within the limit.  A larger table is joined without a hint, so Spark picks
+the strategy from measured sizes (broadcast under
+``spark.sql.autoBroadcastJoinThreshold``, re-checked by AQE at run time,
+otherwise a shuffle join).  Broadcasting the code lists also keeps null fact
+keys (a quarter of invoices carry no plan) from piling into one shuffle
+partition.  Anything derived from fact data is joined without a hint.
 """
 
 from __future__ import annotations
@@ -15,10 +18,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows a lookup may have and still be broadcast to every executor.
+LOOKUP_ROW_LIMIT = 200_000
 
-def lookup(df: DataFrame) -> DataFrame:
-    """Mark a small code-list table (or an aggregate of one) for broadcast."""
-    return F.broadcast(df)
+
+def within_rows(df: DataFrame, limit: int = LOOKUP_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows; reads no more than ``limit + 1`` of them."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def lookup(df: DataFrame, tables, name: str) -> DataFrame:
+    """Mark ``df`` for broadcast when the code list ``name`` it is drawn from is checked small.
+
+    ``df`` is the list itself or a projection, filter or aggregate of it, so
+    it has no more rows than the list; the check runs once per table.
+    """
+    return F.broadcast(df) if tables.is_small(name) else df
 
 
 def key_multiplicity(df: DataFrame, key: str, alias: str) -> DataFrame:

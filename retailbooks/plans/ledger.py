@@ -54,8 +54,8 @@ def gl_month_accounts(tables: Tables, periods: Periods) -> DataFrame:
     gl = gl.where(in_text_range(F.col("account"), INCOME_RANGE))
     accts = key_multiplicity(tables["chart_accounts"], "account", "ca")
     dims = key_multiplicity(tables["finance_dims"], "finance_dimension3", "fd")
-    j = gl.join(lookup(accts), gl["account"] == accts["ca"], "left").join(
-        lookup(dims), gl["finance_dimension3"] == dims["fd"], "left")
+    j = gl.join(lookup(accts, tables, "chart_accounts"), gl["account"] == accts["ca"], "left").join(
+        lookup(dims, tables, "finance_dims"), gl["finance_dimension3"] == dims["fd"], "left")
     weight = F.coalesce("ca_n", F.lit(1)) * F.coalesce("fd_n", F.lit(1))
     out = j.groupBy("month_end", "period_ending_date", "account").agg(
         F.sum(F.col("net_functional_amount") * weight).cast(MONEY_SUM).alias("trans_amt"))
@@ -95,10 +95,10 @@ def gl_unknown_accounts(tables: Tables, periods: Periods) -> DataFrame:
     accts = tables["chart_accounts"].select(F.col("account").alias("code")).distinct()
     dims = tables["finance_dims"].select(F.col("finance_dimension3").alias("code")).distinct()
     a = gl.select(F.lit("account").alias("kind"), F.col("account").alias("code"), "net_functional_amount")
-    a = a.join(lookup(accts), "code", "left_anti")
+    a = a.join(lookup(accts, tables, "chart_accounts"), "code", "left_anti")
     d = gl.where(F.col("finance_dimension3").isNotNull()).select(
         F.lit("dimension").alias("kind"), F.col("finance_dimension3").alias("code"), "net_functional_amount")
-    d = d.join(lookup(dims), "code", "left_anti")
+    d = d.join(lookup(dims, tables, "finance_dims"), "code", "left_anti")
     out = a.unionByName(d).groupBy("kind", "code").agg(
         F.count("*").cast("bigint").alias("rows"), F.sum("net_functional_amount").cast(MONEY_SUM).alias("amount"))
     in_range = (F.col("kind") == "account") & in_text_range(F.col("code"), INCOME_RANGE)
@@ -109,7 +109,7 @@ def gl_account_type_totals(tables: Tables) -> DataFrame:
     """Ledger amounts per calendar month and account type (null type for unknown accounts)."""
     gl = tables["gl_totals"].select("account", "net_functional_amount", "period_ending_date")
     ca = tables["chart_accounts"].select(F.col("account").alias("ca_account"), "account_type")
-    j = gl.join(lookup(ca), gl["account"] == ca["ca_account"], "left")
+    j = gl.join(lookup(ca, tables, "chart_accounts"), gl["account"] == ca["ca_account"], "left")
     return j.groupBy(F.last_day("period_ending_date").alias("month_end"), "account_type").agg(
         F.sum("net_functional_amount").cast(MONEY_SUM).alias("amount"),
         F.count("*").cast("bigint").alias("rows"),

@@ -94,7 +94,7 @@ def sales_item_rollup(tables: Tables, periods: Periods) -> DataFrame:
     j = (s.join(costs, (s["order_id"] == costs["c_order_id"]) & (s["order_item_id"] == costs["c_item_id"]), "left")
          .join(dsf, (s["order_id"] == dsf["d_order_id"]) & (s["order_item_id"] == dsf["d_item_id"])
                & (s["month_end"] == dsf["d_month_end"]), "left")
-         .join(lookup(cat), s["category_id"] == cat["c_category_id"], "left")
+         .join(lookup(cat, tables, "categories"), s["category_id"] == cat["c_category_id"], "left")
          .join(prod, s["product_id"] == prod["p_product_id"], "left"))
     sign = rules.return_sign(F.col("net_sales"))
     keys = ["month_end", "repossession", "order_id", "order_item_id", "product_id", "category_id",
@@ -414,7 +414,7 @@ def gm_dropped_sales(tables: Tables, from_date, to_date) -> DataFrame:
     inv_keys = usable_invoices(tables).select("order_id", "source_id").distinct()
     no_inv = pre.join(inv_keys, ["order_id", "source_id"], "left_anti")
     cat = tables["categories"].select(F.col("category_id").alias("c_category_id"), "family")
-    no_inv = no_inv.join(lookup(cat), no_inv["category_id"] == cat["c_category_id"], "left").select(
+    no_inv = no_inv.join(lookup(cat, tables, "categories"), no_inv["category_id"] == cat["c_category_id"], "left").select(
         F.lit("no_invoice").alias("reason"), "family", "net_sales")
     fam = sales_family_rollup(sales_item_rollup(tables, periods))
     live = live_families(tables).select(F.col("family_id").alias("family"))

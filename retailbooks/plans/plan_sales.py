@@ -48,8 +48,8 @@ def attach_plans(invoices: DataFrame, tables: Tables) -> DataFrame:
     """
     plans = tables["finance_plans"].select("plan_id", "group_id")
     groups = tables["plan_groups"].select(F.col("group_id").alias("pg_group_id"), "group_name")
-    out = invoices.join(lookup(plans), invoices["finance_payment_type_id"] == plans["plan_id"], "left")
-    return out.join(lookup(groups), out["group_id"] == groups["pg_group_id"], "left").drop("pg_group_id")
+    out = invoices.join(lookup(plans, tables, "finance_plans"), invoices["finance_payment_type_id"] == plans["plan_id"], "left")
+    return out.join(lookup(groups, tables, "plan_groups"), out["group_id"] == groups["pg_group_id"], "left").drop("pg_group_id")
 
 
 def plan_dim_chain(tables: Tables) -> DataFrame:
@@ -357,13 +357,13 @@ def plan_unmapped_ids(tables: Tables) -> DataFrame:
     inv = completed_invoices(tables).where(F.col("finance_payment_type_id").isNotNull())
     plans = tables["finance_plans"].select("plan_id", "group_id")
     groups = tables["plan_groups"].select(F.col("group_id").alias("g"), F.lit(True).alias("known"))
-    plan_status = plans.join(lookup(groups), plans["group_id"] == groups["g"], "left").groupBy("plan_id").agg(
+    plan_status = plans.join(lookup(groups, tables, "plan_groups"), plans["group_id"] == groups["g"], "left").groupBy("plan_id").agg(
         F.max(F.coalesce("known", F.lit(False))).alias("has_group"))
     per_id = inv.groupBy("finance_payment_type_id").agg(
         F.count("*").alias("rows"), F.count_distinct("order_id").alias("orders"),
         F.sum("tot_invc_amt").cast(MONEY_SUM).alias("amount"),
         F.min("invoice_date").alias("first_date"), F.max("invoice_date").alias("last_date"))
-    j = per_id.join(lookup(plan_status), per_id["finance_payment_type_id"] == plan_status["plan_id"], "left")
+    j = per_id.join(lookup(plan_status, tables, "finance_plans"), per_id["finance_payment_type_id"] == plan_status["plan_id"], "left")
     reason = F.when(F.col("plan_id").isNull(), F.lit("no_plan")).when(~F.col("has_group"), F.lit("no_group"))
     return j.select("finance_payment_type_id", reason.alias("reason"), F.col("rows").cast("bigint").alias("rows"),
                     F.col("orders").cast("bigint").alias("orders"), "amount", "first_date", "last_date"
@@ -376,10 +376,10 @@ def plan_id_collation_gaps(tables: Tables) -> DataFrame:
     plans = tables["finance_plans"].select("plan_id").distinct()
     per_id = inv.groupBy("finance_payment_type_id").agg(
         F.count("*").cast("bigint").alias("rows"), F.sum("tot_invc_amt").cast(MONEY_SUM).alias("amount"))
-    exact = per_id.join(lookup(plans), per_id["finance_payment_type_id"] == plans["plan_id"], "left_anti")
+    exact = per_id.join(lookup(plans, tables, "finance_plans"), per_id["finance_payment_type_id"] == plans["plan_id"], "left_anti")
     norm = plans.select(F.upper(F.trim(F.col("plan_id"), F.lit(" "))).alias("norm"), "plan_id").groupBy(
         "norm").agg(F.min("plan_id").alias("matched_plan"))
-    j = exact.join(lookup(norm), F.upper(F.trim(exact["finance_payment_type_id"], F.lit(" "))) == norm["norm"])
+    j = exact.join(lookup(norm, tables, "finance_plans"), F.upper(F.trim(exact["finance_payment_type_id"], F.lit(" "))) == norm["norm"])
     return j.select("finance_payment_type_id", "matched_plan", "rows", "amount")
 
 
@@ -400,8 +400,8 @@ def plan_sales_by_plan_collated(tables: Tables, end) -> DataFrame:
         "order_id", "invoice_date", "tot_invc_amt", "finance_payment_type_id")
     plans = tables["finance_plans"].select(norm(F.col("plan_id")).alias("plan_norm"), "group_id")
     groups = tables["plan_groups"].select(F.col("group_id").alias("pg_group_id"), "group_name")
-    j = inv.join(lookup(plans), norm(inv["finance_payment_type_id"]) == plans["plan_norm"], "left")
-    j = j.join(lookup(groups), j["group_id"] == groups["pg_group_id"], "left")
+    j = inv.join(lookup(plans, tables, "finance_plans"), norm(inv["finance_payment_type_id"]) == plans["plan_norm"], "left")
+    j = j.join(lookup(groups, tables, "plan_groups"), j["group_id"] == groups["pg_group_id"], "left")
     j = _report_keys(j)
     daily = j.groupBy("invoice_date", norm(F.col("r_plan_id")).alias("pn"), norm(F.col("r_group_name")).alias("gn")
                       ).agg(F.min("r_plan_id").alias("plan_id"), F.min("r_group_name").alias("group_name"),

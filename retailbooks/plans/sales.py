@@ -26,7 +26,7 @@ INVOICE_COLS = [f.name for f in SCHEMAS["invoice_headers"].fields]
 def _with_family(sd: DataFrame, tables: Tables) -> DataFrame:
     """Attach category family; k matching categories give k rows, none gives null."""
     cat = tables["categories"].select(F.col("category_id").alias("c_category_id"), "family")
-    return sd.join(lookup(cat), sd["category_id"] == cat["c_category_id"], "left").drop("c_category_id")
+    return sd.join(lookup(cat, tables, "categories"), sd["category_id"] == cat["c_category_id"], "left").drop("c_category_id")
 
 
 def sales_detail_rejects(tables: Tables, from_date, to_date) -> DataFrame:

@@ -56,6 +56,7 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames = dict(frames or {})
+        self._small: dict[str, bool] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -64,6 +65,13 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.path(name), name)
         return self._frames[name]
 
+    def is_small(self, name: str) -> bool:
+        """Whether table ``name`` is within the broadcast row limit (checked once, then remembered)."""
+        if name not in self._small:
+            from ..operators.joins import within_rows
+            self._small[name] = within_rows(self[name])
+        return self._small[name]
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
@@ -71,7 +79,9 @@ class Tables:
         """A copy where some tables are replaced, e.g. by a filtered version."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged)
+        out = Tables(self.spark, self.root, merged)
+        out._small = {k: v for k, v in self._small.items() if k not in frames}
+        return out
 
 
 def from_rows(spark: SparkSession, name: str, rows) -> DataFrame:

@@ -27,7 +27,7 @@ def family_month_sales(sales: DataFrame, tables: Tables) -> DataFrame:
     sd = sales.where(rules.report_sales_filter(sales)).select(
         "trans_date", "category_id", "net_sales", "net_cost", "net_units")
     cat = tables["categories"].select(F.col("category_id").alias("c_category_id"), "family")
-    j = sd.join(lookup(cat), sd["category_id"] == cat["c_category_id"], "left")
+    j = sd.join(lookup(cat, tables, "categories"), sd["category_id"] == cat["c_category_id"], "left")
     return j.groupBy(F.last_day("trans_date").alias("month_end"), "family").agg(
         F.sum("net_sales").cast(MONEY_SUM).alias("net_sales"),
         F.sum("net_cost").cast(MONEY_SUM).alias("net_cost"),
