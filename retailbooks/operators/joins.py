@@ -15,6 +15,8 @@ partition.  Anything derived from fact data is joined without a hint.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,17 @@ from pyspark.sql import functions as F
 LOOKUP_ROW_LIMIT = 200_000
 
 
-def within_rows(df: DataFrame, limit: int = LOOKUP_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``limit`` rows; reads no more than ``limit + 1`` of them."""
-    return df.limit(limit + 1).count() <= limit
+def rows_within(frames: dict[str, DataFrame], limit: int = LOOKUP_ROW_LIMIT) -> dict[str, bool]:
+    """For each named frame, whether it has at most ``limit`` rows.
+
+    One job for all frames; each contributes at most ``limit + 1`` rows.
+    """
+    parts = [df.limit(limit + 1).groupBy().count().select(F.lit(name).alias("name"), "count")
+             for name, df in frames.items()]
+    if not parts:
+        return {}
+    counts = functools.reduce(DataFrame.unionByName, parts).collect()
+    return {r["name"]: r["count"] <= limit for r in counts}
 
 
 def lookup(df: DataFrame, tables, name: str) -> DataFrame:

@@ -12,7 +12,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .schemas import SCHEMAS
+from pyspark.sql.utils import AnalysisException
+
+from .schemas import LOOKUPS, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -66,12 +68,27 @@ class Tables:
         return self._frames[name]
 
     def is_small(self, name: str) -> bool:
-        """Whether table ``name`` is within the broadcast row limit (checked once, then remembered)."""
+        """Whether table ``name`` is within the broadcast row limit (checked once, then remembered).
+
+        The first call checks every code list at hand in one job.
+        """
         if name not in self._small:
-            from ..operators.joins import within_rows
-            self._small[name] = within_rows(self[name])
+            from ..operators.joins import rows_within
+            names = [n for n in dict.fromkeys([name, *LOOKUPS]) if n not in self._small and self.has(n)]
+            self._small.update(rows_within({n: self[n] for n in names}))
         return self._small[name]
 
+    def has(self, name: str) -> bool:
+        if name in self._frames:
+            return True
+        if self.root is None:
+            return False
+        try:
+            self[name]
+            return True
+        except AnalysisException:
+            return False
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
