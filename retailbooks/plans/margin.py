@@ -41,26 +41,36 @@ ROLLUP_SUMS = ["net_sales", "net_units", "volume", *PARTS, "factory_cost"]
 
 # --------------------------------------------------------------------------- sales side
 
-def sales_detail_preagg(tables: Tables, periods: Periods) -> DataFrame:
-    """Report-filtered item sales of the window(s), summed per order item and keys.
-
-    Rows are partitioned by order id before summing: every later join and
-    aggregation of the item pipeline is keyed on order id, so with
-    co-partitioning on key subsets allowed (see `retailbooks.session`) this
-    is the only shuffle of item sales before the product lookup.
-    """
+def report_sales(tables: Tables, periods: Periods) -> DataFrame:
+    """Item sales rows of the window(s) that pass the report filters, tagged with month_end."""
     sd = tables["sales_detail"].select(
         "category_id", "order_id", "order_item_id", "source_id", "product_id", "group_id",
         "net_units", "net_sales", "net_cost", "trans_date", "written_flag", "kit_status", "store_id",
         "product_type_id")
-    sd = periods.restrict(sd, "trans_date").where(rules.report_sales_filter(sd)).repartition("order_id")
-    return sd.groupBy("month_end", "category_id", "order_id", "order_item_id", "source_id", "product_id",
-                      "group_id").agg(
+    return periods.restrict(sd, "trans_date").where(rules.report_sales_filter(sd))
+
+
+PREAGG_KEYS = ["month_end", "category_id", "order_id", "order_item_id", "source_id", "product_id", "group_id"]
+
+
+def _preagg(rows: DataFrame, extra_keys=()) -> DataFrame:
+    """Sum report sales per order item and keys, after partitioning by order id.
+
+    Every later join and aggregation of the item pipeline is keyed on order
+    id, so with co-partitioning on key subsets allowed (see
+    `retailbooks.session`) this is the only shuffle of item sales by order.
+    """
+    return rows.repartition("order_id").groupBy(*PREAGG_KEYS, *extra_keys).agg(
         F.sum("net_units").cast(MONEY_SUM).alias("net_units"),
         F.sum("net_sales").cast(MONEY_SUM).alias("net_sales"),
         F.sum("net_cost").cast(MONEY_SUM).alias("net_cost"))
 
 
+def sales_detail_preagg(tables: Tables, periods: Periods) -> DataFrame:
+    """Report-filtered item sales of the window(s), summed per order item and keys."""
+    return _preagg(report_sales(tables, periods))
+
+
 def usable_invoices(tables: Tables) -> DataFrame:
     """Invoice keys with their repossession code, repossessions and null codes removed."""
     inv = tables["invoice_headers"].select("order_id", "source_id", "repossession")
@@ -81,10 +91,20 @@ def direct_ship_freight(tables: Tables, periods: Periods) -> DataFrame:
 
 
 def sales_item_rollup(tables: Tables, periods: Periods) -> DataFrame:
-    """Item sales with family, volume, returns-signed landed costs and factory cost."""
-    s = sales_invoice_join(tables, periods)
-    cat = tables["categories"].select(F.col("category_id").alias("c_category_id"), "family")
+    """Item sales with family, volume, returns-signed landed costs and factory cost.
+
+    Products are joined to the filtered sales rows before the order-level
+    pre-aggregation.  Product id is part of that aggregation's key, so the
+    sums are the same as joining afterwards, but the product join is then
+    followed by the order-id repartition: when products are too large to
+    broadcast, adaptive execution can split the hot product's partition
+    without forcing another shuffle, and every later step is keyed on order id.
+    """
     prod = tables["products"].select(F.col("product_id").alias("p_product_id"), "cubic_feet", "piece_conv_factor")
+    rows = report_sales(tables, periods)
+    rows = rows.join(prod, rows["product_id"] == prod["p_product_id"], "left").drop("p_product_id")
+    s = _preagg(rows, ["cubic_feet", "piece_conv_factor"]).join(usable_invoices(tables), ["order_id", "source_id"])
+    cat = tables["categories"].select(F.col("category_id").alias("c_category_id"), "family")
     costs = tables["invoice_item_costs"].select(
         F.col("order_id").alias("c_order_id"), F.col("item_id").alias("c_item_id"),
         "addon1_cost", "addon2_cost", "landed_freight")
@@ -94,8 +114,7 @@ def sales_item_rollup(tables: Tables, periods: Periods) -> DataFrame:
     j = (s.join(costs, (s["order_id"] == costs["c_order_id"]) & (s["order_item_id"] == costs["c_item_id"]), "left")
          .join(dsf, (s["order_id"] == dsf["d_order_id"]) & (s["order_item_id"] == dsf["d_item_id"])
                & (s["month_end"] == dsf["d_month_end"]), "left")
-         .join(lookup(cat, tables, "categories"), s["category_id"] == cat["c_category_id"], "left")
-         .join(prod, s["product_id"] == prod["p_product_id"], "left"))
+         .join(lookup(cat, tables, "categories"), s["category_id"] == cat["c_category_id"], "left"))
     sign = rules.return_sign(F.col("net_sales"))
     keys = ["month_end", "repossession", "order_id", "order_item_id", "product_id", "category_id",
             "cubic_feet", "piece_conv_factor", "family"]
@@ -444,17 +463,22 @@ def gm_misc_multiplier(tables: Tables, from_date, to_date) -> DataFrame:
 
 
 def product_volume_gaps(tables: Tables, from_date, to_date) -> DataFrame:
-    """Sold products whose shipping volume cannot be computed (unknown, null or zero cubic feet)."""
+    """Sold products whose shipping volume cannot be computed (unknown, null or zero cubic feet).
+
+    Items are summed per product before the product lookup, so a hot
+    product collapses map-side instead of landing whole in one join task.
+    """
     pre = sales_detail_preagg(tables, Periods.single(from_date, to_date))
+    per_product = pre.groupBy("product_id").agg(
+        F.count("*").alias("items"), F.sum("net_units").alias("net_units"), F.sum("net_sales").alias("net_sales"))
     prod = tables["products"].groupBy(F.col("product_id").alias("p_id")).agg(
-        F.count("*").alias("n"), F.count("cubic_feet").alias("known"),
+        F.count("cubic_feet").alias("known"),
         F.max(F.when(F.col("cubic_feet") > 0, 1).otherwise(0)).alias("positive"),
         F.max(F.when(F.col("cubic_feet") == 0, 1).otherwise(0)).alias("zero"))
-    j = pre.join(prod, pre["product_id"] == prod["p_id"], "left")
+    j = per_product.join(prod, per_product["product_id"] == prod["p_id"], "left")
     reason = (F.when(F.col("p_id").isNull(), F.lit("no_product"))
               .when(F.col("known") == 0, F.lit("null_cubic_feet"))
               .when((F.col("zero") == 1) & (F.col("positive") == 0), F.lit("zero_cubic_feet")))
-    j = j.select("product_id", reason.alias("reason"), "net_units", "net_sales").where(F.col("reason").isNotNull())
-    return j.groupBy("product_id", "reason").agg(
-        F.count("*").cast("bigint").alias("items"), F.sum("net_units").cast(MONEY_SUM).alias("net_units"),
-        F.sum("net_sales").cast(MONEY_SUM).alias("net_sales"))
+    return j.select("product_id", reason.alias("reason"), F.col("items").cast("bigint").alias("items"),
+                    F.col("net_units").cast(MONEY_SUM).alias("net_units"),
+                    F.col("net_sales").cast(MONEY_SUM).alias("net_sales")).where(F.col("reason").isNotNull())

@@ -117,13 +117,23 @@ def top_products_month(tables: Tables, k: int = 10) -> DataFrame:
 
 
 def product_month_volume(tables: Tables) -> DataFrame:
+    """Volume and units per product and month under the report's volume rule.
+
+    Rows are first summed per (month, product, direct-ship flag) - the volume
+    rule is constant within such a group once the product's cubic feet are
+    known - so the hot product collapses map-side before the product lookup.
+    """
     sd = tables["sales_detail"].select("trans_date", "product_id", "group_id", "net_units")
+    drct = F.coalesce(F.col("group_id").startswith(rules.DIRECT_SHIP_PREFIX), F.lit(False))
+    part = sd.groupBy(F.last_day("trans_date").alias("month_end"), "product_id", drct.alias("drct")).agg(
+        F.count("*").alias("rows"), F.sum("net_units").alias("units"))
     prod = tables["products"].select(F.col("product_id").alias("p_id"), "cubic_feet")
-    j = sd.join(prod, sd["product_id"] == prod["p_id"], "left")
-    vol = rules.shipping_volume(F.col("cubic_feet"), F.col("group_id"), F.col("net_units"))
-    return j.groupBy(F.last_day("trans_date").alias("month_end"), "product_id").agg(
-        F.count("*").cast("bigint").alias("rows"),
-        F.sum("net_units").cast(MONEY_SUM).alias("net_units"),
+    j = part.join(prod, part["product_id"] == prod["p_id"], "left")
+    vol = (F.when(F.col("cubic_feet") == 0, F.lit(0)).when(F.col("drct"), F.lit(0))
+           .otherwise(F.col("cubic_feet") * F.col("units")))
+    return j.groupBy("month_end", "product_id").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("units").cast(MONEY_SUM).alias("net_units"),
         F.sum(vol).cast(VOLUME_SUM).alias("volume"),
         F.max(F.col("p_id").isNotNull()).alias("known_product"))
 

@@ -80,3 +80,41 @@ def test_item_pipeline_shuffles_item_rows_by_order_id_once(spark, sf_dir):
     # sales, invoices, item costs and product info by order id; items and products by product id.
     assert len(exchanges) == 6, exchanges
     assert sorted(keys) == sorted(["order_id", "order_id", "c_order_id", "order_id", "product_id", "p_product_id"])
+
+
+@contextmanager
+def _conf(spark, conf):
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def test_hot_product_join_is_split_by_adaptive_execution(spark, data_root):
+    import os
+    import tempfile
+
+    from retailbooks.functions.periods import Periods
+    sf = os.path.join(data_root, "sf0.1")
+    t = Tables(spark, sf)
+    # Several files, so the shuffle has several map outputs to split the hot partition by.
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/sales"
+    t["sales_detail"].repartition(8).write.parquet(out)
+    t = t.with_frames(sales_detail=spark.read.schema(t["sales_detail"].schema).parquet(out))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "true",
+            "spark.sql.adaptive.skewJoin.enabled": "true", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB", "spark.sql.shuffle.partitions": "32"}
+    with _conf(spark, conf):
+        df = margin.sales_item_rollup(t, Periods.months([dt.date(2025, m, 28) for m in range(1, 13)]))
+        df.collect()
+        plan = _plan(df)
+    assert re.search(r"SortMergeJoin\(skew=true\) \[product_id", plan), plan
