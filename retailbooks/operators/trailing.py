@@ -20,15 +20,17 @@ def month_grid(monthly: DataFrame, keys, month_col: str, month_end: bool,
                bounds: DataFrame | None = None) -> DataFrame:
     """Every (key, month) from the first to the last month of ``bounds`` (default: of ``monthly``)."""
     src = bounds if bounds is not None else monthly.select(month_col)
-    b = src.agg(F.min(month_col).alias("lo"), F.max(month_col).alias("hi"))
     step = F.expr("interval 1 month")
-    months = F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), step)
     if keys:
-        k = monthly.select(*keys).distinct()
-        # One-row bounds joined to the distinct keys: a broadcast of one row.
-        grid = k.crossJoin(F.broadcast(b))
+        # The bounds are scalar subqueries: computed once, then inlined as
+        # constants next to each distinct key, with no join at all.
+        lo = src.agg(F.min(month_col)).scalar()
+        hi = src.agg(F.max(month_col)).scalar()
+        grid = monthly.select(*keys).distinct()
     else:
-        grid = b
+        grid = src.agg(F.min(month_col).alias("lo"), F.max(month_col).alias("hi"))
+        lo, hi = F.col("lo"), F.col("hi")
+    months = F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), step)
     grid = grid.select(*keys, F.explode(months).alias("m"))
     return grid.select(*keys, _month_key(F.col("m"), month_end).alias(month_col))
 
@@ -42,7 +44,8 @@ def trailing_sum_on_grid(monthly: DataFrame, keys, month_col: str, value: str, m
     ``months_in_window`` (grid months inside the window, fewer at the start).
     """
     grid = month_grid(monthly, keys, month_col, month_end, bounds)
-    start = grid.agg(F.min(month_col).alias("grid_start"))
+    src = bounds if bounds is not None else monthly.select(month_col)
+    start = src.agg(F.min(month_col)).scalar()
     shifted = monthly.select(
         *keys, F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("k"), F.col(value).alias("v"),
         F.col(month_col).alias("src"))
@@ -58,9 +61,8 @@ def trailing_sum_on_grid(monthly: DataFrame, keys, month_col: str, value: str, m
             cond = cond & F.col(k).eqNullSafe(F.col(prefix + k))
         return cond
 
-    out = (grid.join(vals, on("_v_", "_v_m"), "left").join(trl, on("_t_", "_t_m"), "left")
-           .crossJoin(F.broadcast(start)))
-    elapsed = F.months_between(F.trunc(month_col, "month"), F.trunc("grid_start", "month")).cast("int") + 1
+    out = grid.join(vals, on("_v_", "_v_m"), "left").join(trl, on("_t_", "_t_m"), "left")
+    elapsed = F.months_between(F.trunc(month_col, "month"), F.trunc(start, "month")).cast("int") + 1
     return out.select(
         *keys, month_col,
         F.coalesce(F.col(value), F.lit(0)).alias(value),

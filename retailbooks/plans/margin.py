@@ -449,12 +449,13 @@ def gm_misc_multiplier(tables: Tables, from_date, to_date) -> DataFrame:
     fam = sales_family_rollup(sales_item_rollup(tables, periods))
     live = live_families(tables).select(F.col("family_id").alias("family"))
     members = fam.join(live, "family").where(F.col("family").isin(*rules.MISC_FAMILIES)).agg(
-        F.count_distinct("family").alias("members"))
+        F.count_distinct("family")).scalar()
     mgl = month_ledger(tables, periods).select("burden", "discounts")
-    one = tables.spark.range(1).select(F.lit(periods.last).alias("month_end"))
-    month = mgl.agg(F.max("discounts").alias("discounts"), F.max("burden").alias("burden"))
-    # Three one-row frames side by side.
-    out = one.crossJoin(members).crossJoin(month)
+    # One output row built from scalar subqueries, each computed once.
+    out = tables.spark.range(1).select(
+        F.lit(periods.last).alias("month_end"), members.alias("members"),
+        mgl.agg(F.max("discounts")).scalar().alias("discounts"),
+        mgl.agg(F.max("burden")).scalar().alias("burden"))
     m = F.col("members").cast("bigint")
     return out.select("month_end", m.alias("members"), F.col("discounts").cast(MONEY_SUM).alias("discounts"),
                       F.col("burden").cast(MONEY_SUM).alias("burden"),
