@@ -118,3 +118,17 @@ def test_hot_product_join_is_split_by_adaptive_execution(spark, data_root):
         df.collect()
         plan = _plan(df)
     assert re.search(r"SortMergeJoin\(skew=true\) \[product_id", plan), plan
+
+
+def test_no_pair_producing_joins(spark, sf_dir):
+    """Report grids, totals and the MISC multiplier use equi-joins, windows and scalar
+    subqueries; no job plans a cartesian product or a nested-loop join."""
+    from retailbooks import jobs
+    names = ["plan_sales_by_plan", "plan_grand_totals", "plan_sales_history", "plan_group_month_share",
+             "trailing_12m_plan_sales", "gm_by_family", "gm_by_family_history", "gm_family_trend",
+             "gm_month_totals", "freight_allocation_balance", "freight_reconciliation",
+             "gm_misc_multiplier", "family_sales_mix", "t12m_report_as_published", "top_products_month"]
+    for name in names:
+        plan = _plan(getattr(jobs, name)(spark, sf_dir))
+        assert "CartesianProduct" not in plan, name
+        assert "NestedLoopJoin" not in plan, name
