@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailbooks.llm import bpe
+from retailbooks.llm import bpe, quality
 from retailbooks.llm.texts import read_table
 
 
@@ -26,3 +26,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "ids",
     )
     return bpe.decode(shown, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Per document: whether it was held out from training, its quality score, and 1 from the threshold on, else 0."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit(docs, read_table(spark, folder, "labels"))
+    scored = quality.score(docs, model).select("doc_id", quality.held_out().alias("held_out"), "score")
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
