@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailbooks.llm import bpe, quality
+from retailbooks.llm import bpe, packing, quality
 from retailbooks.llm.texts import read_table
 
 
@@ -34,3 +34,11 @@ def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) ->
     model = quality.fit(docs, read_table(spark, folder, "labels"))
     scored = quality.score(docs, model).select("doc_id", quality.held_out().alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def packed_pieces(spark: SparkSession, folder: str, capacity: int = 4096) -> DataFrame:
+    """Per piece of a document: where it stands among packed sequences of `capacity` tokens, and a checksum of its ids."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    sets = -(-docs.count() // packing.SET_ROWS) or 1
+    pieces = packing.token_pieces(docs, vocabulary_path(), capacity)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity, sets=sets)
