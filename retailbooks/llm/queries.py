@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailbooks.llm import bpe, packing, quality
+from retailbooks.llm import bpe, licences, packing, quality
 from retailbooks.llm.texts import read_table
 
 
@@ -42,3 +42,21 @@ def packed_pieces(spark: SparkSession, folder: str, capacity: int = 4096) -> Dat
     sets = -(-docs.count() // packing.SET_ROWS) or 1
     pieces = packing.token_pieces(docs, vocabulary_path(), capacity)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity, sets=sets)
+
+
+def licence_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, the places of exact licence phrases, all licence labels, and how much of a phrase its best place holds."""
+    found = licences.scan(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("places", lambda p: p.exact)
+    sure = F.filter("places", lambda p: p.exact | (p.cover >= licences.COVER))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p.label))), ",")
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(F.transform(base, lambda p: p.start)).alias("first_word"),
+        F.array_max(F.transform(base, lambda p: p.start)).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(sure).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p.cover)), F.lit(0.0)).alias("score"),
+    )
