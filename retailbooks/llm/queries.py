@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailbooks.llm import bpe, licences, packing, quality
+from retailbooks.llm import bpe, licences, packing, quality, sketches
 from retailbooks.llm.texts import read_table
 
 
@@ -60,3 +60,24 @@ def licence_places(spark: SparkSession, folder: str) -> DataFrame:
         labels(sure).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p.cover)), F.lit(0.0)).alias("score"),
     )
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its fingerprint and how like it is to that of an edited copy and to the next document's.
+
+    The edited copy ends with the beginning of the next document, by doc_id, in place of its last quarter.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    paired = sketches.with_next(sketches.with_sketch(docs, "text", "own"), "doc_id", {"next_text": "text", "next": "own"})
+    n, quarter = F.length("text"), F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
+    rows = sketches.with_sketch(paired.withColumn("edited_text", edited), "edited_text", "edited")
+    return rows.select(
+        "doc_id",
+        n.cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        sketches.shown("own").alias("fingerprint"),
+        sketches.shown("edited").alias("edited_fingerprint"),
+        sketches.likeness("own", "edited").alias("near_edited"),
+        sketches.likeness("own", "next").alias("near_next"),
+    )
