@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailbooks.llm import bpe, licences, near_copies, packing, quality, sketches
+from retailbooks.llm import bpe, licences, near_copies, near_vectors, packing, quality, sketches
 from retailbooks.llm.texts import read_table
 
 
@@ -87,3 +87,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its distinct shingles and the least doc_id among the near copies that it is joined to."""
     found = near_copies.near_copies(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding: how many others point the same way, and the least vec_id among those that it is joined to."""
+    return near_vectors.near_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
