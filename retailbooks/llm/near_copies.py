@@ -6,18 +6,19 @@ the smallest under a hash of its own instead. Texts that agree in all registers
 group. Their similarity is estimated from equal registers, less those that are equal by chance, and
 confirmed on the full shingle sets.
 
-Groups are not compared all against all. The first member of a group is compared with the others; what
-is then joined to it needs no more comparisons. Members of groups that still fall apart take their turn
-as first member until each group is one component or everyone had a turn, so no link is lost.
+Groups don't give out their pairs. A search from one text to those like it, and on from these, joins a
+group with few comparisons and reports one link for each text. The registers are searched first, which
+gives clusters that hold every true link. Each cluster is then searched on the full shingle sets.
+Groups and clusters too large for one task are dealt to pairs of blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
@@ -34,6 +35,8 @@ MANTISSA_BITS = 10
 CHANCE = 2.0**-MANTISSA_BITS / 3
 #: Pairs whose estimate lies so many standard errors below the threshold are not compared in full.
 ERRORS = 5
+#: What one task searches at once: texts by their registers, and shingles of full sets.
+BLOCK_ROWS, BLOCK_SHINGLES = 8192, 1 << 22
 
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) << np.uint64(20))
 
@@ -86,74 +89,94 @@ def _signatures(texts: pa.Array) -> list[pa.Array]:
 SIGNATURE = StructType().add("n_shingles", LongType()).add("digest_1", LongType()).add("digest_2", LongType()).add("registers", BinaryType())
 
 
-def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose set sizes allow the threshold and whose registers speak for it."""
+def _dealt(rows: DataFrame, group: str, size: str, most: int) -> DataFrame:
+    """Every row with the number `block` of what is searched together: its group, or pairs of parts of it where `size` exceeds `most`."""
+    parts = F.ceil(F.col(size) / most).cast("int")
+    own = F.pmod(F.xxhash64("node"), parts)
+    others = F.filter(F.sequence(F.lit(0), parts - 1), lambda o: (parts == 1) | (o != own))
+    blocks = F.transform(others, lambda o: F.xxhash64(F.col(group), F.least(own, o), F.greatest(own, o)))
+    return rows.withColumn("block", F.explode(blocks)).drop(group, size)
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one block after another, from batches in order of `block`."""
+    held = []
+    for batch in batches:
+        edges = np.flatnonzero(np.diff(batch.column("block").to_numpy())) + 1
+        for start, end in zip([0, *edges], [*edges, len(batch)], strict=True):
+            part = batch.slice(start, end - start)
+            if held and held[0].column("block")[0] != part.column("block")[0]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(part)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def search(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links (place, first place) that join what belongs together among n rows. near(x, rest) tells which of `rest` are like x."""
+    links, rest, first, waiting = [], np.arange(1, n), 0, [0]
+    while len(rest):
+        if not waiting:
+            first, rest = int(rest[0]), rest[1:]
+            waiting = [first]
+            continue
+        like = near(waiting.pop(), rest)
+        found = rest[like].tolist()
+        links += [(x, first) for x in found]
+        waiting += found
+        rest = rest[~like]
+    return links
+
+
+def like_registers(table: pa.Table, threshold: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Compares rows by set sizes and estimated similarity, ERRORS standard errors below the threshold."""
     least = threshold - ERRORS * (threshold * (1 - threshold) / REGISTERS) ** 0.5
-    for side in ("a", "b"):
-        own = nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("registers").alias(f"r_{side}"))
-        pairs = pairs.join(own, side)
-    fits = F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b")
+    sizes = table.column("n_shingles").to_numpy()
+    known = np.frombuffer(b"".join(table.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, REGISTERS) for c in ("r_a", "r_b"))
-            estimate = ((left == right).mean(axis=1) - CHANCE) / (1 - CHANCE)
-            yield batch.select(["a", "b"]).filter(pa.array(estimate >= least))
+    def near(x: int, rest: np.ndarray) -> np.ndarray:
+        equal = (known[rest] == known[x]).mean(axis=1)
+        fits = np.minimum(sizes[rest], sizes[x]) >= threshold * np.maximum(sizes[rest], sizes[x])
+        return fits & ((equal - CHANCE) / (1 - CHANCE) >= least)
+
+    return near
+
+
+def like_sets(table: pa.Table, threshold: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Compares rows by their full shingle sets."""
+    sets = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
+    sizes = np.array([len(s) for s in sets])
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    ends = np.cumsum(sizes)
+    marked = np.zeros(len(numbers), bool)
 
-    return pairs.where(fits).select("a", "b", "r_a", "r_b").mapInArrow(run, "a long, b long")
+    def near(x: int, rest: np.ndarray) -> np.ndarray:
+        own = numbers[ends[x] - sizes[x] : ends[x]]
+        marked[own] = True
+        shared = np.array([np.count_nonzero(marked[numbers[ends[r] - sizes[r] : ends[r]]]) for r in rest.tolist()])
+        marked[own] = False
+        return 100 * shared >= round(100 * threshold) * (sizes[rest] + sizes[x] - shared)
 
+    return near
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("hashes").alias(f"h_{side}")), side)
+
+def _links(blocks: DataFrame, like: Callable[[pa.Table, float], Callable], threshold: float) -> DataFrame:
+    """(a, b): links that join the nodes of each block as far as `like` finds them alike."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for left, right in zip(batch.column("h_a"), batch.column("h_b"), strict=True):
-                x, y = (np.frombuffer(h.as_buffer(), np.uint64) for h in (left, right))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+        for table in _whole_blocks(batches):
+            links = np.array(search(len(table), like(table, threshold)), np.int64).reshape(-1, 2)
+            node = table.column("node").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(node[links[:, 0]]), pa.array(node[links[:, 1]])], names=["a", "b"])
 
-    return pairs.select("a", "b", "h_a", "h_b").mapInArrow(run, "a long, b long")
+    return blocks.repartition("block").sortWithinPartitions("block", "node").mapInArrow(run, "a long, b long")
 
 
 def _hashes(texts: pa.Array) -> list[pa.Array]:
     return [pa.array([found.tobytes() for found in shingles(texts)], pa.binary())]
 
 
-def _linked(likely: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The likely pairs that their full sets confirm. docs: id, hash, text; each node's text is found by both."""
-    used = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(nodes.select("node", F.col("least.id").alias("wanted_id"), F.col("least.hash").alias("hash")).join(used, "node"))
-    texts = docs.join(wanted, [docs["hash"] == wanted["hash"], docs["id"].eqNullSafe(wanted["wanted_id"])])
-    sets = map_texts(texts.select("node", "text"), "text", StructType().add("hashes", BinaryType()), _hashes)
-    return _confirmed(likely, stored(sets), percent)
-
-
-def _links(members: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame | None:
-    """(node, component) of all nodes that are linked with others. members: band, node."""
-    joined, links, turns = None, None, 1
-    while not members.isEmpty():
-        order = Window.partitionBy("band").orderBy("node")
-        firsts = members.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= turns)
-        now = firsts.select("band", F.col("node").alias("a"), F.col("component").alias("of"))
-        pairs = members.withColumnRenamed("node", "b").join(now, "band").where("a <> b and component <> of")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        likely = stored(_likely(pairs, nodes, percent / 100))
-        found = stored(_linked(likely, nodes, docs, percent))
-        links = found if links is None else links.unionByName(found)
-        joined = stored(components(links))
-        left = members.join(now.select("band", F.col("a").alias("node")), ["band", "node"], "left_anti").drop("component")
-        left = left.join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-        apart = left.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = stored(left.join(apart.select("band"), "band"))
-        turns *= 4
-    return joined
-
-
 def near_copies(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row without its text, with n_shingles, component_id and kept.
 
@@ -183,9 +206,19 @@ def near_copies(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id", text
     bytes_ = 2 * BAND
     part = lambda i: F.xxhash64(i, F.substring("registers", i * bytes_ + 1, F.lit(bytes_)))
     banded = nodes.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), part)).alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"))
-    members = stored(banded.join(shared, "band").withColumn("component", F.col("node")))
-    joined = _links(members, nodes, rows.select("id", "hash", "text"), percent)
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = banded.join(shared, "band").join(nodes.select("node", "n_shingles", "registers"), "node")
+    likely = stored(_links(_dealt(members, "band", "n", BLOCK_ROWS), like_registers, percent / 100))
+    joined = None
+    if not likely.isEmpty():
+        clusters = components(likely).join(nodes.select("node", "n_shingles", "least.id", "least.hash"), "node")
+        total = clusters.groupBy("component").agg(F.sum("n_shingles").alias("n"))
+        wanted = clusters.join(total, "component").select("component", "n", "node", F.col("id").alias("wanted_id"), "hash")
+        # A node's text is found by its id and hash; rows alike repeat a node, which changes nothing.
+        texts = rows.select("id", "hash", "text").join(wanted.hint("merge"), "hash").where(F.col("id").eqNullSafe(F.col("wanted_id")))
+        sets = map_texts(texts.select("component", "n", "node", "text"), "text", StructType().add("hashes", BinaryType()), _hashes)
+        links = stored(_links(_dealt(sets, "component", "n", BLOCK_SHINGLES), like_sets, percent / 100))
+        joined = None if links.isEmpty() else components(links)
 
     named = nodes.select(*digest, "node", "least")
     if joined is not None:

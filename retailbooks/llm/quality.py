@@ -101,62 +101,6 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Learn from at most `sample_rows` labelled documents that are not held out.
-
-    docs: doc_id, text; labels: doc_id, quality (1 good, 0 bad, null unknown). Without labelled
-    documents every text scores one half.
-    """
-    known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "quality")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("quality", "ascending")])
-    return train(pa.array(rows.column("text").to_pylist(), pa.string()), rows.column("quality").to_numpy())
-
-
-def score(self, texts: pa.Array) -> np.ndarray:
-        """Probability of good quality for each text; a text without words has only the bias."""
-        numbers, owner = features(texts)
-        sums = np.r_[0.0, np.cumsum(self.weights[numbers].sum(axis=0))]
-        total = (sums[owner[1:]] - sums[owner[:-1]]) / np.maximum(1, np.diff(owner))
-        return 1 / (1 + np.exp(-np.clip(SCALE * total + self.bias, -30, 30)))
-
-
-def train(texts: pa.Array, good: np.ndarray, alpha: float = 0.3, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> QualityModel:
-    """Fit on a bounded number of texts, one update for each text and epoch.
-
-    alpha and beta set the step of each weight, which shrinks as its gradients add up; l1 keeps
-    weights of rare n-grams at zero, l2 keeps the others small. The last weight is the bias.
-    """
-    z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
-    rows = []
-    for i in range(0, len(texts), 256):
-        numbers, owner = features(texts.slice(i, 256))
-        for a, b in zip(owner[:-1], owner[1:], strict=True):
-            found, counts = np.unique(numbers[:, a:b], return_counts=True)
-            rows.append((np.append(found, 1 << BITS).astype(np.int32), np.append(SCALE * counts / max(1, b - a), 1.0).astype(np.float32)))
-
-    def weights(at: np.ndarray | slice) -> np.ndarray:
-        own = z[at]
-        return np.where(np.abs(own) <= l1, 0.0, -(own - np.sign(own) * l1) / ((beta + np.sqrt(n[at])) / alpha + l2))
-
-    for epoch in range(EPOCHS):
-        for i in np.random.default_rng(epoch).permutation(len(rows)):
-            at, x = rows[i]
-            w = weights(at)
-            g = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - good[i]) * x
-            squares = n[at] + g * g
-            z[at] += g - (np.sqrt(squares) - np.sqrt(n[at])) / alpha * w
-            n[at] = squares
-    final = weights(slice(None))
-    return QualityModel(final[:-1].astype(np.float32), float(final[-1]))
-
-
-def held_out(doc_id: str = "doc_id") -> F.Column:
-    """Whether a document is kept from training: one in five, by its id."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
-
-
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learn from at most `sample_rows` labelled documents that are not held out.
 
