@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailbooks.llm import bpe, licences, near_copies, near_vectors, packing, quality, sketches
+from retailbooks.llm import bpe, licences, near_copies, near_vectors, packing, quality, repeats, sketches
 from retailbooks.llm.texts import read_table
 
 
@@ -92,3 +92,16 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per embedding: how many others point the same way, and the least vec_id among those that it is joined to."""
     return near_vectors.near_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the bytes and runs of bytes removed as repeats of 400 bytes or more, and a digest of what is left."""
+    found = repeats.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    lengths = F.transform("removed", lambda r: r.end - r.start)
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
