@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailbooks.llm import bpe, licences, near_copies, near_vectors, packing, quality, repeats, sketches
+from retailbooks.llm import bpe, licences, near_copies, near_vectors, packing, private_data, quality, repeats, sketches
 from retailbooks.llm.texts import read_table
 
 
@@ -105,3 +105,17 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many spans of personal data it has by kind, all of them, and a digest of those found by form."""
+    found = private_data.private_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    by_form = F.filter("spans", lambda s: s.kind != "id")
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in private_data.KINDS),
+        F.sha2(listed(by_form), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
