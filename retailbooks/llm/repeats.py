@@ -216,14 +216,15 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> D
         F.struct(*(c for c in docs.columns if c != text)).alias("row"), F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")
     )
     found = stored(_anchored(rows.select("key", "text"), length))
-    common = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Stored, so that the join has a shuffle on both sides and Spark can split a k-gram that very many texts hold.
+    common = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
     shared = stored(found.join(common.hint("merge"), "gram"))
 
     kinds = stored(shared.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "starts")).alias("at")))
     passage = [F.col("start"), (F.col("start") + F.col("starts") - 1 + length).alias("end")]
     settled = shared.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("key", *passage)
     several = kinds.groupBy("gram").agg(F.ceil(F.count("*") / SHARED_ROWS).cast("int").alias("shares"), F.count("*").alias("kinds"))
-    looked = kinds.join(several.where("kinds > 1"), "gram").select("at.*", "gram", "shares", (F.col("n") == 1).alias("wanted"))
+    looked = kinds.join(stored(several.where("kinds > 1")), "gram").select("at.*", "gram", "shares", (F.col("n") == 1).alias("wanted"))
     by_text = looked.groupBy("key").agg(F.collect_list(F.struct("gram", "shares", "start", "starts", "wanted")).alias("looked"))
 
     # Both joins need all columns, so that they share one exchange of the texts.
