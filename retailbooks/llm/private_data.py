@@ -16,10 +16,10 @@ from hashlib import blake2b
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from retailbooks.llm.stages import stored
-from retailbooks.llm.texts import free_name, map_texts, with_row_key
+from retailbooks.llm.texts import free_name, map_texts, slices, with_row_key
 
 #: Kinds of personal data, in the order in which spans with equal starts are listed.
 KINDS = ["email", "ip", "card", "phone", "id"]
@@ -136,3 +136,32 @@ def private_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     every = F.concat(known, F.coalesce("learnt", F.array().cast(f"array<{SPAN}>")))
     ranked = F.array_sort(F.transform(every, lambda s: F.struct(s.start, F.array_position(order, s.kind), s.end, s.alias("span"))))
     return read.join(learnt, "key", "left").select("row.*", F.transform(ranked, lambda r: r.span).alias("spans"))
+
+
+def without_private_data(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every row with [email], [ip], [card], [phone] or [id] in its text in place of each span of personal data.
+
+    Spans that overlap become one, named after the first. Null texts stay null.
+    """
+    others = free_name(docs, "other_columns")
+    rest = F.struct(*docs.columns).alias(others)
+    found = private_spans(docs.select(rest, text), text).select(others, F.col(f"{others}.{text}").alias("text"), "spans")
+    added = StructType().add("masked", StringType())
+    out = StructType([found.schema[others], *added.fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            texts = [t and mask(t, spans) for t, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column(others), pa.array(texts, pa.string())], names=out.names)
+
+    return found.mapInArrow(run, out).select(*(F.col("masked" if c == text else f"{others}.{c}").alias(c) for c in docs.columns))
+
+
+def mask(text: str, spans: list[dict]) -> str:
+    """The text with the kind of each span, in brackets, in its place. Spans are in order of their start."""
+    parts, free = [], 0
+    for span in spans:
+        if span["start"] >= free:
+            parts += [text[free : span["start"]], f"[{span['kind']}]"]
+        free = max(free, span["end"])
+    return "".join([*parts, text[free:]])

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
 from retailbooks.llm.rolling import Rolling, flat, mix
 from retailbooks.llm.stages import stored
@@ -177,7 +177,11 @@ def _scanned(stretches: DataFrame, length: int) -> DataFrame:
 
 
 def _cut(rows: DataFrame, added: StructType) -> DataFrame:
-    """Take the covered bytes out of every text. rows: row, text, covered (list of start and end, or null)."""
+    """Take the covered bytes out of every text. rows: row, text, covered (list of start and end, or null).
+
+    What is left is returned as bytes, or where `added` asks for a string, as the whole characters among them.
+    """
+    whole = added["kept"].dataType == StringType()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -192,29 +196,33 @@ def _cut(rows: DataFrame, added: StructType) -> DataFrame:
                 edges = [0, *(e for r in runs for e in (r["start"], r["end"])), len(data)]
                 sizes.append(len(data))
                 removed.append(runs)
-                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                left = [data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
+                kept.append("".join(x.decode(errors="ignore") for x in left) if whole else b"".join(left))
             spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(sizes, pa.int64()), spans, pa.array(kept, pa.binary())], names=["row", *added.names])
+            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(sizes, pa.int64()), spans, pa.array(kept, pa.string() if whole else pa.binary())], names=["row", *added.names])
 
     return rows.mapInArrow(run, StructType([rows.schema["row"], *added.fields]))
 
 
-def without_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_text: bool = False) -> DataFrame:
     """Every row without its text, with n_bytes, removed and kept.
 
     Texts are taken as UTF-8 bytes. Each byte that lies in a passage of `length` bytes which also begins
     anywhere else, in the same text or another, is removed, at all its places. removed lists the runs of
-    such bytes (start, end), kept holds the other bytes; a cut may divide a character. Null texts count as
+    such bytes (start, end), kept holds the other bytes; a cut may divide a character. With `as_text`, kept
+    is a string, without the rest of divided characters. Null texts count as
     empty; texts shorter than a passage, such as empty ones, are kept whole. Rows alike are texts of their
     own, so that long ones remove each other. Columns already called like the new ones are replaced.
     """
     span = StructType().add("start", LongType()).add("end", LongType())
-    added = StructType().add("n_bytes", LongType()).add("removed", ArrayType(span)).add("kept", BinaryType())
+    added = StructType().add("n_bytes", LongType()).add("removed", ArrayType(span)).add("kept", StringType() if as_text else BinaryType())
     docs = docs.drop(*added.names)
     key = free_name(docs, "row_key")
     rows = with_row_key(docs, key).select(
         F.struct(*(c for c in docs.columns if c != text)).alias("row"), F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")
     )
+    # Stored with their keys: a later job could divide the input in another way, after a loss of executors.
+    rows = stored(rows)
     found = stored(_anchored(rows.select("key", "text"), length))
     # Stored, so that the join has a shuffle on both sides and Spark can split a k-gram that very many texts hold.
     common = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
