@@ -7,6 +7,7 @@ word by binary search over the sorted keys of all known pairs, and merges it in
 
 from __future__ import annotations
 
+import json
 import re
 from functools import lru_cache
 
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
-from retailbooks.llm.texts import map_texts
+from retailbooks.llm.texts import map_texts, slices
 
 #: Words that a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 #: str.split() also cuts at these, which the vocabulary's pattern keeps in a word.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -54,8 +55,6 @@ class WordBpe:
     """Encodes like the tokenizers library with the same file, with no special tokens added."""
 
     def __init__(self, path: str) -> None:
-        import json
-
         self.library = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
@@ -71,10 +70,6 @@ class WordBpe:
         self.inner = np.array([vocab[c] for c in letters], np.int64)
         self.last = np.array([vocab[c + model["end_of_word_suffix"]] for c in letters], np.int64)
         self.split = self.library.pre_tokenizer[0]
-        tokens = [""] * self.size
-        for token, i in [*vocab.items(), *self.special.items()]:
-            tokens[i] = token
-        self.tokens = tokens
         self._forget()
 
     def _forget(self) -> None:
@@ -190,6 +185,17 @@ def word_bpe(path: str) -> WordBpe:
     return WordBpe(path)
 
 
+@lru_cache(maxsize=2)
+def token_table(path: str) -> np.ndarray:
+    """The token of every id, without what only encoding needs."""
+    with open(path, encoding="utf-8") as file:
+        known = json.load(file)
+    ids = known["model"]["vocab"] | {t["content"]: t["id"] for t in known["added_tokens"]}
+    tokens = np.full(max(ids.values()) + 1, "", object)
+    tokens[list(ids.values())] = list(ids)
+    return tokens
+
+
 def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Every row with the token ids of its text in place of the text.
 
@@ -216,8 +222,8 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "text")
     out = StructType([*df.select(keep).schema.fields]).add(text, StringType())
 
     def run(batches):
-        tokens = np.array(word_bpe(vocabulary).tokens, object)
-        for batch in batches:
+        tokens = token_table(vocabulary)
+        for batch in slices(batches, ids):
             lists = batch.column(ids)
             flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             known = (flat >= 0) & (flat < len(tokens))

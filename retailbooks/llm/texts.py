@@ -27,9 +27,11 @@ def free_name(df: DataFrame, wanted: str) -> str:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Record batches whose texts hold at most SLICE_BYTES, or one row."""
+    """Record batches whose texts, or lists of numbers, hold at most SLICE_BYTES, or one row."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
+        values = batch.column(column)
+        lists = pa.types.is_list(values.type)
+        sizes = (pc.multiply(pc.list_value_length(values), 8) if lists else pc.binary_length(values)).fill_null(0).to_pylist()
         start = total = 0
         for i, size in enumerate(sizes):
             if i > start and total + size > SLICE_BYTES:
