@@ -5,6 +5,7 @@
   ('12.35%', '-0.40%'), rounding half away from zero.
 * `ratio` divides two decimals with enough scale (12 digits) that the
   result behaves as exact before the final rounding.
+* `part_of` shares an amount out in proportion without losing digits.
 * `money`, `count` fix the output types of sums and counts.
 """
 
@@ -37,6 +38,15 @@ def ratio(num: Column, den: Column) -> Column:
     return num.cast(_RATIO_IN) / den.cast(_RATIO_IN)
 
 
+def part_of(amount: Column, size: Column, total: Column) -> Column:
+    """``amount`` shared out by size: amount * size / total.
+
+    Multiplied first and divided last, so that the error stays below a millionth
+    however large the amounts and totals are.
+    """
+    return amount.cast("decimal(19,2)") * size.cast("decimal(21,4)") / total.cast("decimal(21,4)")
+
+
 def percent_text(share: Column) -> Column:
     pct = (share * F.lit(100)).cast("decimal(18,2)")
     return F.concat(pct.cast("string"), F.lit("%"))

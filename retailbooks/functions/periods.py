@@ -23,6 +23,8 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+import operator
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -142,13 +144,25 @@ class Periods:
     def last(self) -> dt.date:
         return self.windows[-1].end
 
+    def runs(self) -> list[Window]:
+        """The windows, with those that follow each other without a gap joined."""
+        out = [self.windows[0]]
+        for w in self.windows[1:]:
+            if w.start == out[-1].end + dt.timedelta(days=1):
+                out[-1] = Window(out[-1].start, w.end)
+            else:
+                out.append(w)
+        return out
+
     def restrict(self, df, date_col: str, tag: str = "month_end"):
         """Keep rows of ``df`` inside a window and add the window end as column ``tag``.
 
-        The outer range filter is a literal ``BETWEEN`` so it is pushed to the scan.
+        Each run of adjacent windows is a literal ``BETWEEN``, so that the scan reads
+        the dates of no other months.
         """
         d = F.col(date_col)
-        df = df.where(d.between(F.lit(self.first), F.lit(self.last)))
+        inside = [d.between(F.lit(w.start), F.lit(w.end)) for w in self.runs()]
+        df = df.where(reduce(operator.or_, inside))
         return df.withColumn(tag, self.tag(d)).where(F.col(tag).isNotNull())
 
     def tag(self, d: Column) -> Column:

@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from . import sinks
-from .functions.periods import Periods, as_date, month_end, month_start
+from .functions.periods import Periods, as_date, gm_periods, month_end, month_start
 from .plans import ledger, margin, plan_sales, sales
 from .sources import ingest, state
 from .sources.tables import Tables
@@ -41,8 +42,12 @@ def _latest_month_end(t: Tables, table: str, col: str) -> dt.date:
     return month_end(t[table].agg(F.max(col)).first()[0])
 
 
-def _first_month_end(t: Tables, table: str, col: str) -> dt.date:
-    return month_end(t[table].agg(F.min(col)).first()[0])
+def _range(t: Tables, table: str, col: str, first, last) -> tuple[dt.date, dt.date]:
+    """The bounds given; one that is missing is the first or last month end of the data."""
+    if first and last:
+        return as_date(first), as_date(last)
+    low, high = t[table].agg(F.min(col), F.max(col)).first()
+    return as_date(first) if first else month_end(low), as_date(last) if last else month_end(high)
 
 
 def _end(t, end):
@@ -54,23 +59,16 @@ def _as_of(t, as_of):
 
 
 def _window(t, from_date, to_date):
-    if from_date and to_date:
-        return as_date(from_date), as_date(to_date)
-    m = _latest_month_end(t, "sales_detail", "trans_date")
-    return month_start(m), m
+    last = as_date(to_date) if to_date else _latest_month_end(t, "sales_detail", "trans_date")
+    return as_date(from_date) if from_date else month_start(last), last
 
 
 def _month_range(t, first, last):
-    if first and last:
-        return as_date(first), as_date(last)
-    return _first_month_end(t, "sales_detail", "trans_date"), _latest_month_end(t, "sales_detail", "trans_date")
+    return _range(t, "sales_detail", "trans_date", first, last)
 
 
 def _plan_range(t, first, last):
-    if first and last:
-        return as_date(first), as_date(last)
-    return _first_month_end(t, "invoice_headers", "invoice_date"), _latest_month_end(t, "invoice_headers",
-                                                                                     "invoice_date")
+    return _range(t, "invoice_headers", "invoice_date", first, last)
 
 
 # ---------------------------------------------------------------- completed sales by plan
@@ -411,19 +409,21 @@ def write_plan_report(spark, tables_dir, out, end=None):
     """Write the plan report for one run date into ``out``, partitioned by report_end."""
     t = _tables(spark, tables_dir)
     e = _end(t, end)
-    sinks.write_months(plan_sales.plan_sales_by_plan(t, e).withColumn("report_end", F.lit(e)), out, "report_end")
+    sinks.write_months(plan_sales.plan_sales_by_plan(t, e).withColumn("report_end", F.lit(e)), out, "report_end", [e])
 
 
 def write_gm_report(spark, tables_dir, out, as_of=None):
     """Write the margin report for one run date into ``out``, partitioned by mtd (its CY month)."""
-    sinks.write_months(gm_by_family(spark, tables_dir, as_of), out, "mtd")
+    day = _as_of(_tables(spark, tables_dir), as_of)
+    sinks.write_months(gm_by_family(spark, tables_dir, day), out, "mtd", [gm_periods(day).current.end])
 
 
-def write_plan_history(spark, tables_dir, out, first_end=None, last_end=None, chunk_months=12):
+def write_plan_history(spark, tables_dir, out, first_end=None, last_end=None, chunk_months=12, resume=False):
+    """Write the plan report of every month; months written before are replaced unless ``resume`` is set."""
     t = _tables(spark, tables_dir)
     first, last = _plan_range(t, first_end, last_end)
     return sinks.write_history(spark, lambda a, b: plan_sales.plan_sales_history(t, a, b), out, "report_end",
-                               first, last, chunk_months)
+                               first, last, chunk_months, resume)
 
 
 def write_gm_history(spark, tables_dir, out, first_month_end=None, last_month_end=None, chunk_months=12):
@@ -441,6 +441,20 @@ WRITERS = {
 }
 
 
+def typed(job, params: dict[str, str]) -> dict:
+    """Command-line texts as the types of the job's defaults; dates are read from text by the jobs themselves."""
+    defaults = {p.name: p.default for p in inspect.signature(job).parameters.values()}
+    return {name: _value(text, defaults.get(name)) for name, text in params.items()}
+
+
+def _value(text: str, default):
+    if isinstance(default, bool):
+        if text.lower() not in ("true", "false"):
+            raise ValueError(f"expected true or false, found {text!r}")
+        return text.lower() == "true"
+    return int(text) if isinstance(default, int) else text
+
+
 def main(argv=None) -> None:
     p = argparse.ArgumentParser(description="Run a retail report job and write its result.")
     p.add_argument("job", help="job name, e.g. plan_sales_by_plan or gm_by_family")
@@ -450,10 +464,12 @@ def main(argv=None) -> None:
     a = p.parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"retailbooks {a.job}")).getOrCreate()
     params = dict(kv.split("=", 1) for kv in a.param)
+    job = WRITERS.get(a.job) or globals()[a.job]
+    params = typed(job, params)
     if a.job in WRITERS:
-        WRITERS[a.job](spark, a.tables_dir, a.out, **params)
+        job(spark, a.tables_dir, a.out, **params)
     else:
-        globals()[a.job](spark, a.tables_dir, **params).write.mode("overwrite").parquet(a.out)
+        job(spark, a.tables_dir, **params).write.mode("overwrite").parquet(a.out)
 
 
 if __name__ == "__main__":

@@ -25,11 +25,14 @@ window sums partitioned by month.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.numeric import MONEY_SUM, VOLUME_SUM, percent_text, ratio, whole, zero_if_one
+from ..functions.numeric import MONEY_SUM, VOLUME_SUM, part_of, percent_text, ratio, whole, zero_if_one
 from ..functions.periods import Periods, gm_periods, month_end, month_ends_between
 from ..operators.joins import lookup
 from ..sources.tables import Tables
@@ -178,7 +181,8 @@ def with_month_totals(families: DataFrame) -> DataFrame:
 def freight_allocation(families: DataFrame, month_gl: DataFrame) -> DataFrame:
     """Allocate the month's ledger freight to families (see module doc).
 
-    freight = sum_k x_k - sum_k (x_k / T_k) * (T_k + G_k) - other * (volume / V),
+    freight = sum_k x_k - sum_k (x_k / T_k) * (T_k + G_k) - other * (volume / V).
+    Since x_k is part of both sums, this is -sum_k (G_k * x_k / T_k) - other * volume / V,
     rounded half away from zero; null when any operand is null.  Both the
     raw value and the zero-for-null value are returned; the current-year
     report uses the latter, the prior-year report the former.
@@ -186,15 +190,9 @@ def freight_allocation(families: DataFrame, month_gl: DataFrame) -> DataFrame:
     f = with_month_totals(families).join(
         month_gl.select("month_end", *[F.col(p).alias("gl_" + p) for p in PARTS], "other_freight", "burden",
                         "discounts"), "month_end", "left")
-    x_sum = None
-    alloc = None
-    for p in PARTS:
-        t = zero_if_one(F.col("tot_" + p))
-        term = ratio(F.col(p), t) * (t + F.col("gl_" + p))
-        x_sum = F.col(p) if x_sum is None else x_sum + F.col(p)
-        alloc = term if alloc is None else alloc + term
-    vol_share = ratio(F.col("volume"), zero_if_one(F.col("tot_volume")))
-    raw = whole(x_sum - alloc - F.col("other_freight") * vol_share)
+    parts = [part_of(F.col("gl_" + p), F.col(p), zero_if_one(F.col("tot_" + p))) for p in PARTS]
+    parts.append(part_of(F.col("other_freight"), F.col("volume"), zero_if_one(F.col("tot_volume"))))
+    raw = whole(-reduce(operator.add, parts))
     return f.select("*", raw.alias("freight_raw"), F.coalesce(raw, F.lit(0)).cast("decimal(18,0)").alias(
         "freight_zero"))
 
@@ -222,7 +220,7 @@ def family_pnl(tables: Tables, periods: Periods, dedupe_misc: bool = False) -> D
         F.max("tot_net_sales").alias("tns"), F.max("tot_volume").alias("tv"))
     k = F.lit(1000)
     share = ratio(F.col("ns"), F.col("tns"))
-    net_sales = whole(F.col("ns") / k) - whole(share * F.col("ds") / k)
+    net_sales = whole(whole(F.col("ns") / k) - whole(part_of(F.col("ds"), F.col("ns"), F.col("tns")) / k))
     out = g.select(
         "month_end", "family",
         whole(F.col("u") / k).alias("net_units"),
@@ -231,7 +229,7 @@ def family_pnl(tables: Tables, periods: Periods, dedupe_misc: bool = False) -> D
         whole(F.col("fc") / k).alias("factory_cost"),
         whole(F.col("frz") / k).alias("freight_zero"),
         whole(F.col("frr") / k).alias("freight_raw"),
-        (-whole(F.col("bu") / k * ratio(F.col("vol"), F.col("tv")))).alias("burden"),
+        (-whole(part_of(F.col("bu"), F.col("vol"), F.col("tv")) / k)).alias("burden"),
     )
     return out.where(F.col("net_sales").isNotNull())
 

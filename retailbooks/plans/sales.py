@@ -268,32 +268,38 @@ def monthly_net_sales(tables: Tables) -> DataFrame:
                       F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
-def trailing_12m_net_sales(tables: Tables) -> DataFrame:
-    """Trailing twelve-month net sales per month, with the same sum a year earlier."""
+def _trailing_with_prior(tables: Tables) -> DataFrame:
+    """Trailing sums beside those of a year earlier, each with the months that its window holds."""
     monthly = monthly_net_sales(tables)
     t = trailing_sum_on_grid(monthly, [], "month", "net_sales", 12, month_end=False)
-    prior = t.select(F.add_months("month", 12).alias("month"), F.col("t12m").alias("prior_t12m"))
+    prior = t.select(F.add_months("month", 12).alias("month"), F.col("t12m").alias("prior_t12m"),
+                     F.col("months_in_window").cast("int").alias("months_in_prior_window"))
     out = t.join(prior, "month", "left")
     return out.select("month", F.col("t12m").cast(MONEY_SUM).alias("t12m_net_sales"),
                       F.col("months_in_window").cast("int").alias("months_in_window"),
-                      F.col("prior_t12m").cast(MONEY_SUM).alias("prior_t12m_net_sales"))
+                      F.col("prior_t12m").cast(MONEY_SUM).alias("prior_t12m_net_sales"), "months_in_prior_window")
+
+
+def trailing_12m_net_sales(tables: Tables) -> DataFrame:
+    """Trailing twelve-month net sales per month, with the same sum a year earlier."""
+    return _trailing_with_prior(tables).drop("months_in_prior_window")
 
 
 def t12m_dashboard(tables: Tables) -> DataFrame:
     """Trailing twelve-month net sales per month as a dashboard shows it.
 
     Month net sales, the trailing sum, the same sum a year earlier, the
-    change between them and its ratio (null where there is no full prior
-    window or it is zero), and whether the window is complete.
+    change between them and its ratio (both null unless the prior window holds
+    twelve months; the ratio also where that sum is zero), and whether the window is complete.
     """
     monthly = monthly_net_sales(tables)
-    t = trailing_12m_net_sales(tables).join(monthly.select("month", "net_sales"), "month")
-    change = (F.col("t12m_net_sales") - F.col("prior_t12m_net_sales")).cast(MONEY_SUM)
+    t = _trailing_with_prior(tables).join(monthly.select("month", "net_sales"), "month")
+    prior = F.when(F.col("months_in_prior_window") == 12, F.col("prior_t12m_net_sales"))
+    change = (F.col("t12m_net_sales") - prior).cast(MONEY_SUM)
     full = F.col("months_in_window") == 12
     return t.select(
         "month", "net_sales", "t12m_net_sales", "prior_t12m_net_sales", change.alias("t12m_change"),
-        F.when(F.col("prior_t12m_net_sales") != 0, F.col("t12m_net_sales").cast("double")
-               / F.col("prior_t12m_net_sales").cast("double") - 1).alias("t12m_growth"),
+        F.when(prior != 0, F.col("t12m_net_sales").cast("double") / prior.cast("double") - 1).alias("t12m_growth"),
         full.alias("full_window"))
 
 

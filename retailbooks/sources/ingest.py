@@ -28,7 +28,8 @@ def ingest(spark: SparkSession, name: str, source_path: str, table_path: str) ->
     """Load one table's files into ``table_path`` partitioned by month; returns the table."""
     check_file_schema(spark, source_path, name)
     df = read_table(spark, source_path, name).withColumn("month_end", F.last_day(BUSINESS_DATE[name]))
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows are gathered by month first, else every task writes a file for every month; large months stay split.
+    (df.hint("rebalance", "month_end").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month_end").parquet(table_path))
     return read_partitioned(spark, name, table_path)
 

@@ -1,7 +1,7 @@
 """Declared schemas of every table the reports read.
 
-Tables are always read with these schemas, never inferred, so a file whose
-columns or types drift fails at read time instead of silently changing sums.
+Tables are always read with these schemas, never inferred. Loads compare every
+delivered file with them first, so one whose columns or types drift is refused.
 Money is decimal(18,2) on input; aggregates widen it explicitly.
 """
 

@@ -19,8 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from ..storage import stored_table
 from .schemas import SCHEMAS
 
 INVOICE_COLS = [f.name for f in SCHEMAS["invoice_headers"].fields]
@@ -28,33 +28,27 @@ SALES_COLS = [f.name for f in SCHEMAS["sales_detail"].fields]
 SALES_RECORD = [c for c in SALES_COLS if c != "loaded_at"]
 
 
-def _stored(spark: SparkSession, path: str, months) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("month_end").isin(*months))
-    except AnalysisException:
-        return None  # nothing stored yet
-
-
 def _overwrite_months(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows are gathered by month first, else every task writes a file for every month; large months stay split.
+    (df.hint("rebalance", "month_end").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month_end").parquet(path))
 
 
-def _touched_months(df: DataFrame):
-    # The calendar months a load touches: a short list, one value per month.
-    return [r[0] for r in df.select("month_end").distinct().collect()]
+def _touched_months(rows: DataFrame, date: str):
+    # The calendar months a load touches: a short list, one value per month, from one column of the raw rows.
+    return [r[0] for r in rows.select(F.last_day(date)).distinct().collect()]
 
 
 def merge_invoice_versions(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     new = rows.select(*INVOICE_COLS).repartition("order_id").distinct().withColumn(
         "month_end", F.last_day("invoice_date"))
-    months = _touched_months(new)
+    months = _touched_months(rows, "invoice_date")
     if months:
-        old = _stored(spark, path, months)
+        old = stored_table(spark, path)
         if old is None:
             _overwrite_months(new, path)
         else:
-            merged = new.unionByName(old.select(*INVOICE_COLS, "month_end")).distinct()
+            merged = new.unionByName(old.where(F.col("month_end").isin(*months)).select(*INVOICE_COLS, "month_end")).distinct()
             # The stored months are read and rewritten: materialise first.
             _overwrite_months(merged.checkpoint(), path)
     return spark.read.parquet(path).select(*INVOICE_COLS)
@@ -63,13 +57,13 @@ def merge_invoice_versions(spark: SparkSession, rows: DataFrame, path: str) -> D
 def merge_sales_loads(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     new = rows.repartition("order_id").groupBy(*SALES_COLS).agg(F.count("*").alias("n")).withColumn(
         "month_end", F.last_day("trans_date"))
-    months = _touched_months(new)
+    months = _touched_months(rows, "trans_date")
     if months:
-        old = _stored(spark, path, months)
+        old = stored_table(spark, path)
         if old is None:
             _overwrite_months(new, path)
         else:
-            both = new.unionByName(old.select(*SALES_COLS, "n", "month_end"))
+            both = new.unionByName(old.where(F.col("month_end").isin(*months)).select(*SALES_COLS, "n", "month_end"))
             merged = both.groupBy(*SALES_COLS, "month_end").agg(F.max("n").alias("n"))
             # The stored months are read and rewritten: materialise first.
             _overwrite_months(merged.checkpoint(), path)

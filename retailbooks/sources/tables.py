@@ -9,6 +9,7 @@ tests feed small hand-made tables through the same report code.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,9 @@ from pyspark.sql.utils import AnalysisException
 from .schemas import LOOKUPS, SCHEMAS
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A source file whose columns or types differ from the declared schema."""
 
@@ -36,13 +40,18 @@ def read_table(spark: SparkSession, path: str, name: str, strict: bool = False)
 
 
 def check_file_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Raise `SchemaMismatch` when the stored schema differs from the declared one."""
-    declared = SCHEMAS[name]
-    found = spark.read.parquet(path).schema
-    want = [(f.name, _norm(f.dataType.simpleString())) for f in declared.fields]
-    got = [(f.name, _norm(f.dataType.simpleString())) for f in found.fields]
-    if want != got:
-        raise SchemaMismatch(f"{path}: expected columns {want}, found {got}")
+    """Raise `SchemaMismatch` when the stored schema of any file differs from the declared one."""
+    want = [(f.name, _norm(f.dataType.simpleString())) for f in SCHEMAS[name].fields]
+
+    def columns(file: str) -> list[tuple[str, str]]:
+        return [(f.name, _norm(f.dataType.simpleString())) for f in spark.read.parquet(file).schema.fields]
+
+    # Only the footers are read, of several files at a time.
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, got in zip(files, pool.map(columns, files)):
+            if want != got:
+                raise SchemaMismatch(f"{file}: expected columns {want}, found {got}")
 
 
 def _norm(type_name: str) -> str:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -24,6 +25,16 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "retailbooks", *parts])
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where nothing has been stored yet. Any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def source_key(tables_dir: str) -> str:
     """Short stable name for a source folder, so state kept for different sources never mixes."""
     norm = tables_dir.rstrip("/")
