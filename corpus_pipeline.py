@@ -19,6 +19,8 @@ from retailbooks.llm.texts import read_table
 
 #: Documents with a lower quality score are dropped.
 LEAST_QUALITY = 0.3
+#: Passages of so many words that stand in several places are removed, and those of 400 bytes with fewer words.
+PASSAGE_WORDS = 51
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -44,8 +46,8 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages of 400 bytes or more that stand in several places. A text may become empty."""
-    return _with_text(without_repeats(_boxed(docs), as_text=True), docs, "kept")
+    """All documents, without the passages of over 50 words, or of 400 bytes or more, that stand in several places. A text may become empty."""
+    return _with_text(without_repeats(_boxed(docs), as_text=True, n_words=PASSAGE_WORDS), docs, "kept")
 
 
 def no_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ There, stretches arrive in batches. Each batch gets a suffix array: all beginnin
 by a fingerprint of the passage, so that comparing two takes one step however much they share. It is
 scanned against the arrays of earlier batches for equal passages and then joins them as a new level;
 levels of like size merge, so that there are never more than a few.
+
+Passages can also be told by their number of words. Each word then stands as a code of a few bytes, so
+that a passage of so many words has a fixed length too, and both kinds go through the same steps.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
-from retailbooks.llm.rolling import Rolling, flat, mix
+from retailbooks.llm.rolling import Rolling, flat, mix, words
 from retailbooks.llm.stages import stored
 from retailbooks.llm.texts import free_name, slices, with_row_key
 
@@ -30,10 +33,35 @@ from retailbooks.llm.texts import free_name, slices, with_row_key
 GRAM_SHARE = 4
 #: Stretches with equal k-grams that one task takes; more are dealt to several tasks by fingerprint.
 SHARED_ROWS = 1 << 15
+#: Bytes of a word's code.
+CODE = 6
+
+# Where by_word is true, places count bytes of the coded words in place of those of the text.
+ANCHOR = "key long, gram long, whole long, start long, starts long, by_word boolean"
+STRETCH = "key long, gram long, share long, shares long, start long, by_word boolean, wanted boolean, stretch binary"
+FOUND = "key long, start long, end long, by_word boolean"
+
+
+def coded(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all words, with a blank after every text, and where each text begins in them (and the end)."""
+    begins, ends = words(data)
+    codes = Rolling(data).between(begins, ends).view(np.uint8).reshape(-1, 8)[:, :CODE]
+    before = np.searchsorted(begins, bounds) * CODE
+    return np.insert(codes.ravel(), before[1:], ord(" ")), before + np.arange(len(bounds))
+
 
-ANCHOR = "key long, gram long, whole long, start long, starts long"
-STRETCH = "key long, gram long, share long, shares long, start long, wanted boolean, stretch binary"
-FOUND = "key long, start long, end long"
+def _one(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A single text in the form that `coded` takes."""
+    return np.frombuffer(text + b" ", np.uint8), np.array([0, len(text) + 1])
+
+
+def _in_text(text: bytes, spans: list[dict]) -> list[dict]:
+    """Start and end of all spans in bytes of the text; those of coded words go from the first to the last whole word."""
+    found = [{"start": s["start"], "end": s["end"]} for s in spans if not s["by_word"]]
+    if len(found) < len(spans):
+        begins, ends = words(_one(text)[0])
+        found += [{"start": int(begins[-(-s["start"] // CODE)]), "end": int(ends[s["end"] // CODE - 1])} for s in spans if s["by_word"]]
+    return found
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -109,19 +137,21 @@ class SuffixFamily:
         return np.concatenate(repeated)
 
 
-def _anchored(rows: DataFrame, length: int) -> DataFrame:
-    """The anchors of every text. rows: key, text."""
+def _anchored(rows: DataFrame, length: int, coded_length: int) -> DataFrame:
+    """The anchors of every text, and of its coded words unless their length is 0. rows: key, text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            row, *numbers = anchors(*flat(part.column("text")), length)
-            columns = [part.column("key").to_numpy()[row], *(n.view(np.int64) for n in numbers)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "gram", "whole", "start", "starts"])
+            texts = flat(part.column("text"))
+            for by_word in (False, True) if coded_length else (False,):
+                row, *numbers = anchors(*coded(*texts), coded_length) if by_word else anchors(*texts, length)
+                columns = [part.column("key").to_numpy()[row], *(n.view(np.int64) for n in numbers), np.full(len(row), by_word)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "gram", "whole", "start", "starts", "by_word"])
 
     return rows.mapInArrow(run, ANCHOR)
 
 
-def _stretches(rows: DataFrame, length: int) -> DataFrame:
+def _stretches(rows: DataFrame, length: int, coded_length: int) -> DataFrame:
     """The text around each listed anchor, once for each task that looks at it. rows: key, text, looked (list of anchors)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,9 +159,11 @@ def _stretches(rows: DataFrame, length: int) -> DataFrame:
             held = []
             for key, text, looked in zip(*(part.column(c).to_pylist() for c in ("key", "text", "looked")), strict=True):
                 data = text.encode()
+                codes = coded(*_one(data))[0].tobytes() if any(a["by_word"] for a in looked) else b""
                 for a in looked:
-                    piece = data[a["start"] : a["start"] + a["starts"] - 1 + length]
-                    held += [(key, a["gram"], share, a["shares"], a["start"], a["wanted"], piece) for share in range(a["shares"])]
+                    source, long = (codes, coded_length) if a["by_word"] else (data, length)
+                    piece = source[a["start"] : a["start"] + a["starts"] - 1 + long]
+                    held += [(key, a["gram"], share, a["shares"], a["start"], a["by_word"], a["wanted"], piece) for share in range(a["shares"])]
                 if len(held) >= 4096:
                     yield _batch(held)
                     held = []
@@ -140,44 +172,48 @@ def _stretches(rows: DataFrame, length: int) -> DataFrame:
 
     def _batch(held: list[tuple]) -> pa.RecordBatch:
         columns = zip(*held, strict=True)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "gram", "share", "shares", "start", "wanted", "stretch"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "gram", "share", "shares", "start", "by_word", "wanted", "stretch"])
 
     return rows.mapInArrow(run, STRETCH)
 
 
-def _scanned(stretches: DataFrame, length: int) -> DataFrame:
-    """(key, start, end) of the bytes in each wanted stretch that repeated passages cover."""
+def _scanned(stretches: DataFrame, length: int, coded_length: int) -> DataFrame:
+    """(key, start, end, by_word) of the bytes in each wanted stretch that repeated passages cover."""
+
+    most = max(length, coded_length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family, keys, starts = SuffixFamily(), [], []
+        family, keys, starts, kinds = SuffixFamily(), [], [], []
         low = high = np.zeros(0, np.int64)
         for part in slices(batches, "stretch"):
             sizes = pc.binary_length(part.column("stretch")).to_numpy()
             data = np.frombuffer(b"".join(part.column("stretch").to_pylist()), np.uint8)
-            counts = sizes - length + 1
+            kinds.append(part.column("by_word").to_numpy(zero_copy_only=False))
+            long = np.where(kinds[-1], coded_length, length)
+            counts = sizes - long + 1
             inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             begin = np.repeat(np.cumsum(sizes) - sizes, counts) + inner
-            prints = Rolling(data).between(begin, begin + length)
+            prints = Rolling(data).between(begin, begin + np.repeat(long, counts))
             share, shares = (np.repeat(part.column(c).to_numpy().astype(np.uint64), counts) for c in ("share", "shares"))
             row = np.repeat(np.arange(len(low), len(low) + len(part)), counts)
             mine = prints % shares == share
-            found = family.add(prints[mine], (row * length + inner)[mine])
-            low, high = np.r_[low, np.full(len(part), length)], np.r_[high, np.full(len(part), -1)]
-            np.minimum.at(low, found // length, found % length)
-            np.maximum.at(high, found // length, found % length)
+            found = family.add(prints[mine], (row * most + inner)[mine])
+            low, high = np.r_[low, np.full(len(part), most)], np.r_[high, np.full(len(part), -1)]
+            np.minimum.at(low, found // most, found % most)
+            np.maximum.at(high, found // most, found % most)
             keys.append(part.column("key").to_numpy())
             starts.append(np.where(part.column("wanted").to_numpy(zero_copy_only=False), part.column("start").to_numpy(), -1))
         if keys:
-            key, start = np.concatenate(keys), np.concatenate(starts)
+            key, start, by_word = (np.concatenate(x) for x in (keys, starts, kinds))
             hit = (high >= 0) & (start >= 0)
-            columns = key[hit], (start + low)[hit], (start + high)[hit] + length
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "start", "end"])
+            columns = key[hit], (start + low)[hit], (start + high + np.where(by_word, coded_length, length))[hit], by_word[hit]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "start", "end", "by_word"])
 
     return stretches.repartition("gram", "share").mapInArrow(run, FOUND)
 
 
 def _cut(rows: DataFrame, added: StructType) -> DataFrame:
-    """Take the covered bytes out of every text. rows: row, text, covered (list of start and end, or null).
+    """Take the covered bytes out of every text. rows: row, text, covered (list of start, end and by_word, or null).
 
     What is left is returned as bytes, or where `added` asks for a string, as the whole characters among them.
     """
@@ -188,11 +224,11 @@ def _cut(rows: DataFrame, added: StructType) -> DataFrame:
             sizes, removed, kept = [], [], []
             for text, covered in zip(part.column("text").to_pylist(), part.column("covered").to_pylist(), strict=True):
                 data, runs = text.encode(), []
-                for span in sorted(covered or [], key=lambda s: s["start"]):
+                for span in sorted(_in_text(data, covered or []), key=lambda s: s["start"]):
                     if runs and span["start"] <= runs[-1]["end"]:
                         runs[-1]["end"] = max(runs[-1]["end"], span["end"])
                     else:
-                        runs.append(dict(span))
+                        runs.append(span)
                 edges = [0, *(e for r in runs for e in (r["start"], r["end"])), len(data)]
                 sizes.append(len(data))
                 removed.append(runs)
@@ -204,7 +240,7 @@ def _cut(rows: DataFrame, added: StructType) -> DataFrame:
     return rows.mapInArrow(run, StructType([rows.schema["row"], *added.fields]))
 
 
-def without_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_text: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_text: bool = False, n_words: int = 0) -> DataFrame:
     """Every row without its text, with n_bytes, removed and kept.
 
     Texts are taken as UTF-8 bytes. Each byte that lies in a passage of `length` bytes which also begins
@@ -213,7 +249,11 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_t
     is a string, without the rest of divided characters. Null texts count as
     empty; texts shorter than a passage, such as empty ones, are kept whole. Rows alike are texts of their
     own, so that long ones remove each other. Columns already called like the new ones are replaced.
+
+    With `n_words`, passages of so many words that stand in several places are removed too, however few bytes
+    they have. White space separates words; how much of it, and which, makes no difference.
     """
+    coded_length = n_words * CODE
     span = StructType().add("start", LongType()).add("end", LongType())
     added = StructType().add("n_bytes", LongType()).add("removed", ArrayType(span)).add("kept", StringType() if as_text else BinaryType())
     docs = docs.drop(*added.names)
@@ -223,19 +263,20 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_t
     )
     # Stored with their keys: a later job could divide the input in another way, after a loss of executors.
     rows = stored(rows)
-    found = stored(_anchored(rows.select("key", "text"), length))
+    found = stored(_anchored(rows.select("key", "text"), length, coded_length))
     # Stored, so that the join has a shuffle on both sides and Spark can split a k-gram that very many texts hold.
     common = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
     shared = stored(found.join(common.hint("merge"), "gram"))
 
-    kinds = stored(shared.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "starts")).alias("at")))
-    passage = [F.col("start"), (F.col("start") + F.col("starts") - 1 + length).alias("end")]
+    kinds = stored(shared.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "starts", "by_word")).alias("at")))
+    long = F.when(F.col("by_word"), coded_length).otherwise(length)
+    passage = [F.col("start"), (F.col("start") + F.col("starts") - 1 + long).alias("end"), F.col("by_word")]
     settled = shared.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("key", *passage)
     several = kinds.groupBy("gram").agg(F.ceil(F.count("*") / SHARED_ROWS).cast("int").alias("shares"), F.count("*").alias("kinds"))
     looked = kinds.join(stored(several.where("kinds > 1")), "gram").select("at.*", "gram", "shares", (F.col("n") == 1).alias("wanted"))
-    by_text = looked.groupBy("key").agg(F.collect_list(F.struct("gram", "shares", "start", "starts", "wanted")).alias("looked"))
+    by_text = looked.groupBy("key").agg(F.collect_list(F.struct("gram", "shares", "start", "starts", "by_word", "wanted")).alias("looked"))
 
     # Both joins need all columns, so that they share one exchange of the texts.
-    around = _stretches(rows.join(by_text.hint("merge"), "key").select("row", "key", "text", "looked"), length)
-    covered = settled.unionByName(_scanned(around, length)).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
+    around = _stretches(rows.join(by_text.hint("merge"), "key").select("row", "key", "text", "looked"), length, coded_length)
+    covered = settled.unionByName(_scanned(around, length, coded_length)).groupBy("key").agg(F.collect_list(F.struct("start", "end", "by_word")).alias("covered"))
     return _cut(rows.join(covered.hint("merge"), "key", "left").select("row", "text", "covered"), added).select("row.*", *added.names)

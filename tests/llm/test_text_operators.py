@@ -72,6 +72,31 @@ def test_repeats_as_text_hold_no_divided_characters(spark):
     assert by_id(repeats.without_repeats(rows, 21, as_text=True), "kept") == {1: "", 2: "", 3: "y"}
 
 
+def test_repeats_by_words_match_a_search_of_every_passage(docs, texts):
+    n, places = 6, {}
+    found = [[m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", (t or "").encode())] for t in texts]
+    for i, (spans, text) in enumerate(zip(found, texts, strict=True)):
+        for a in range(len(spans) - n + 1):
+            places.setdefault(tuple((text or "").encode()[b:e] for b, e in spans[a : a + n]), []).append((i, a))
+    covered = [bytearray(len((t or "").encode())) for t in texts]
+    for same in places.values():
+        for i, a in same if len(same) > 1 else []:
+            begin, end = found[i][a][0], found[i][a + n - 1][1]
+            covered[i][begin:end] = b"\1" * (end - begin)
+    got = by_id(repeats.without_repeats(docs, 10_000, n_words=n), "removed")
+    assert got == {i: [m.span() for m in re.finditer(b"\1+", bytes(cover))] for i, cover in enumerate(covered)}
+
+
+def test_the_corpus_loses_repeated_passages_of_over_fifty_words(spark, tmp_path):
+    # Made-up passages, all below 400 bytes but the last, which has no blanks and is cut with those around it.
+    dice = random.Random(2)
+    word = lambda n: "".join(dice.choices("abcdefghij", k=n))
+    more, fifty, unbroken = " ".join(word(4) for _ in range(51)), " ".join(word(4) for _ in range(50)), word(400)
+    rows = [(i, f"{word(9)} {p} {word(9)}") for i, p in enumerate([more, more, fifty, fifty, unbroken, unbroken])]
+    left = by_id(corpus_pipeline.no_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)), "text")
+    assert [len(left[i].split()) for i in range(6)] == [2, 2, 52, 52, 1, 1]
+
+
 def shingle_set(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
