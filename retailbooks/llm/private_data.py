@@ -4,7 +4,8 @@ E-mail and IP addresses, card and phone numbers are found by their form. They ar
 stands before several different seeds, such as "contact no:", is likely to announce personal data too.
 Labels and the values behind them form a graph. A label is trusted as far as its values are, and a value
 as far as its best label; a few rounds spread trust from the seeds. What else stands behind a trusted
-label and looks like an identifier is personal data of the kind "id".
+label and looks like an identifier is personal data of the kind "id", and a seed for further labels,
+until no new label is found.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ NUMBERED = re.compile(r"[0-9](?:[^\s0-9]{0,3}[0-9]){4,}")
 LONGEST = 64
 #: A label: one or two words and a sign that announces a value.
 LABEL = re.compile(r"((?:[^\W\d_]+[ .-]{1,2})?[^\W\d_]+)\.? ?[:=#] ?[\"'(<]?$")
+#: Without such a sign, up to three words and the blank behind them, which tells them from a label with one.
+WORDING = re.compile(r"((?:[^\W\d_]+ ){1,3})[\"'(<]?$")
 
 SPAN = "struct<kind:string,start:long,end:long>"
 MENTION = "struct<kind:string,start:long,end:long,label:string,value:long>"
@@ -95,7 +98,8 @@ def mentions(text: str | None) -> list[dict]:
             found.append((None, start, end))
     rows = []
     for kind, start, end in found:
-        label = LABEL.search(text[max(0, start - LONGEST) : start])
+        before = text[max(0, start - LONGEST) : start]
+        label = LABEL.search(before) or WORDING.search(before)
         if kind or label:
             value = int.from_bytes(blake2b(text[start:end].encode(), digest_size=8).digest(), "little", signed=True)
             rows.append({"kind": kind, "start": start, "end": end, "label": label and label[1].lower(), "value": value})
@@ -105,6 +109,19 @@ def mentions(text: str | None) -> list[dict]:
 def trusted_labels(behind: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """The labels (column label) that announce personal data. behind: label, value, seed (whether the value is known as such)."""
     edges = stored(behind.groupBy("label", "value").agg(F.max("seed").alias("seed")))
+    known = 0
+    while True:
+        trusted = stored(_trusted_by_seeds(edges, rounds))
+        found = trusted.count()
+        if found == known:
+            return trusted
+        known = found
+        learnt = edges.join(trusted, "label").select("value", F.lit(True).alias("learnt")).distinct()
+        edges = stored(edges.join(learnt, "value", "left").select("label", "value", (F.col("seed") | F.coalesce("learnt", F.lit(False))).alias("seed")))
+
+
+def _trusted_by_seeds(edges: DataFrame, rounds: int) -> DataFrame:
+    """The labels that enough seeds stand behind. edges: label, value, seed, each pair of label and value once."""
     seeds = edges.groupBy("label").agg(F.sum(F.col("seed").cast("int")).alias("seeds"))
     values = edges.select("value", F.col("seed").cast("double").alias("trust"))
     for _ in range(rounds):

@@ -282,3 +282,20 @@ def test_digest_of_a_decoded_text(spark, docs, tmp_path):
     empty = hashlib.sha256(b"").hexdigest()
     rows = {r.doc_id: r for r in token_round_trip(spark, os.fspath(tmp_path)).collect()}
     assert [r.ids_sha256 == r.decoded_sha256 == empty for r in rows.values() if r.n_tokens == 0]
+
+
+def test_identifiers_found_behind_a_label_lead_to_further_labels(spark):
+    # Made-up numbers: no value behind "member ref" has a form of its own, but four also stand behind "contact no".
+    texts = [f"contact no: +49 30 1234{i}67" for i in range(10, 20)]
+    texts += [f"{label}: AB-778-12-{i}" for label in ("contact no", "member ref") for i in range(4)]
+    rows = [*enumerate(texts), (100, "member ref: ZX-901-44-7")]
+    found = private_data.without_private_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert by_id(found, "text")[100] == "member ref: [id]"
+
+
+def test_wording_without_a_sign_announces_identifiers(spark):
+    # Made-up numbers.
+    rows = [(i, f"Well, my passport number is +49 30 1234{i}67") for i in range(10, 20)]
+    rows += [(1, "And my passport number is AB-778-12-9."), (2, "the size is 12345678")]
+    got = by_id(private_data.without_private_data(spark.createDataFrame(rows, "doc_id long, text string")), "text")
+    assert (got[1], got[2]) == ("And my passport number is [id].", "the size is 12345678")
