@@ -3,7 +3,7 @@
 Every k words in a row are hashed and joined to the places of the same k words in the phrases. Hits of
 one phrase that lie on the same diagonal (word number in the text less word number in the phrase) vote
 for one place; neighbouring diagonals are merged, so that a word put in or left out does not split a
-place. Each place is then verified by how much of the phrase it covers.
+place. Each place is then verified by how many different k-grams of the phrase it holds.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from retailbooks.llm.texts import free_name, with_row_key
 GRAM = 2
 #: Phrases whose words must stand in a row, each with its label.
 EXACT = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Phrases that count when most of their k-grams are found near each other, each with its label.
+#: Phrases that count when most of their k-grams are found near each other, each with its label. One bit of a
+#: long number stands for each k-gram, so a phrase has 64 at most.
 SIMILAR = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit-text",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd-text",
@@ -75,12 +76,12 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     hits = hits.withColumn("diagonal", F.col("at") - 1 - F.col("place"))
     row = [key, others, "n_words"]
     phrase = ["phrase", "label", "exact", "n_grams"]
-    votes = hits.groupBy(*row, *phrase, "diagonal").agg(F.count("*").alias("votes"))
+    votes = hits.groupBy(*row, *phrase, "diagonal").agg(F.expr("bit_or(shiftleft(1L, place))").alias("held"))
     along = Window.partitionBy(key, "phrase").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -(DRIFT + 1)).over(along) > DRIFT)
     merged = votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("group", F.sum("apart").over(along))
-    found = merged.groupBy(*row, *phrase, "group").agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"))
-    cover = F.least(F.col("votes") / F.col("n_grams"), F.lit(1.0))
+    found = merged.groupBy(*row, *phrase, "group").agg(F.min("diagonal").alias("start"), F.bit_count(F.bit_or("held")).alias("votes"))
+    cover = F.col("votes") / F.col("n_grams")
     # One common pair of words alone, such as "of the", is no trace of a longer phrase.
     whole = F.col("phrase").isNotNull() & F.when(F.col("exact"), cover == 1).otherwise(F.col("votes") > 1)
     place = F.when(whole, F.struct("label", "exact", F.col("start").cast("long").alias("start"), cover.alias("cover")))

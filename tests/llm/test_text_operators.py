@@ -299,3 +299,8 @@ def test_wording_without_a_sign_announces_identifiers(spark):
     rows += [(1, "And my passport number is AB-778-12-9."), (2, "the size is 12345678")]
     got = by_id(private_data.without_private_data(spark.createDataFrame(rows, "doc_id long, text string")), "text")
     assert (got[1], got[2]) == ("And my passport number is [id].", "the size is 12345678")
+
+
+def test_one_pair_of_words_again_and_again_is_no_licence(spark):
+    rows = spark.createDataFrame([("under the " * 6,), ("licensed under the under the apache",)], "text string")
+    assert [[(p.label, p.cover) for p in r.places if p.label == "apache-2.0"] for r in licences.scan(rows).collect()] == [[], [("apache-2.0", 3 / 7)]]
