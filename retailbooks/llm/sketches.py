@@ -7,6 +7,7 @@ they are. Short texts keep all their hashes; against a long text only those belo
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,21 +64,29 @@ def shown(sketch: str) -> Column:
     return F.array_join(F.transform(sketch, lambda h: F.lower(F.hex(h))), "")
 
 
+def with_block(df: DataFrame, order: str, into: str) -> DataFrame:
+    """Every row with the number of its block: about equally many rows in each, however the numbers `order` are spread.
+
+    Blocks follow the order of the numbers, nulls first. Rows with equal numbers share a block.
+    """
+    number = free_name(df, "block_number")
+    numbers = df.select(F.col(order).cast("double").alias(number))
+    blocks = min(-(-numbers.count() // BLOCK_ROWS), MOST_BLOCKS) or 1
+    borders = numbers.approxQuantile(number, [i / blocks for i in range(1, blocks)], 0.5 / blocks) if blocks > 1 else []
+    infinite = float("inf")
+    cut = Bucketizer(splits=sorted({-infinite, 0.0, *borders, infinite}), inputCol=number, outputCol=into, handleInvalid="keep")
+    return cut.transform(df.withColumn(number, F.coalesce(F.col(order).cast("double"), F.lit(-infinite)))).drop(number)
+
+
 def with_next(df: DataFrame, order: str, values: dict[str, str]) -> DataFrame:
     """Every row with values of the next one by the number `order`; after the last comes the first.
 
-    `values` maps new columns to those they are taken from. Rows are put in order in blocks of equal
-    width, each with a copy of the next block's first row. Null numbers come first; rows with equal
-    numbers stand in the order of a hash of their values. Numbers spread very unevenly give large
-    blocks, which Spark sorts on disk.
+    `values` maps new columns to those they are taken from. Rows are put in order in blocks of
+    about equally many, each with a copy of the next block's first row. Null numbers come first; rows with
+    equal numbers stand in the order of a hash of their values.
     """
     tie, block, copy = (free_name(df, f"next_{x}") for x in ("tie", "block", "copy"))
-    number = F.col(order).cast("double")
-    span = df.agg(F.min(number).alias("low"), F.max(number).alias("high"), F.count("*").alias("n")).first()
-    low, wide = span.low or 0.0, max((span.high or 0.0) - (span.low or 0.0), 1.0)
-    blocks = min(-(-span.n // BLOCK_ROWS), MOST_BLOCKS) or 1
-    at = F.coalesce(F.floor((number - low) / wide * blocks), F.lit(-1))
-    rows = df.withColumn(tie, F.xxhash64(*values.values())).withColumn(block, at)
+    rows = with_block(df, order, block).withColumn(tie, F.xxhash64(*values.values()))
     place = F.struct(F.col(order), F.col(tie))
     firsts = rows.groupBy(block).agg(F.min(place).alias("first"))
     ring = Window.orderBy(block)

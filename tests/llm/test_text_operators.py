@@ -304,3 +304,9 @@ def test_wording_without_a_sign_announces_identifiers(spark):
 def test_one_pair_of_words_again_and_again_is_no_licence(spark):
     rows = spark.createDataFrame([("under the " * 6,), ("licensed under the under the apache",)], "text string")
     assert [[(p.label, p.cover) for p in r.places if p.label == "apache-2.0"] for r in licences.scan(rows).collect()] == [[], [("apache-2.0", 3 / 7)]]
+
+
+def test_uneven_numbers_are_dealt_to_even_blocks(spark):
+    ids = [*range(3000), *range(10**9, 10**9 + 3000), 10**15]
+    blocks = sketches.with_block(spark.createDataFrame([(i,) for i in ids], "doc_id long"), "doc_id", "block")
+    assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] <= 2 * sketches.BLOCK_ROWS
