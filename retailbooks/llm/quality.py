@@ -104,12 +104,13 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learn from at most `sample_rows` labelled documents that are not held out.
 
-    docs: doc_id, text; labels: doc_id, quality (1 good, 0 bad, null unknown). Without labelled
-    documents every text scores one half.
+    docs: doc_id, text; labels: doc_id, quality (1 good, 0 bad, null unknown). Of documents with the same
+    doc_id, the one with the least text counts. Without labelled documents every text scores one half.
     """
-    known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "quality")
+    known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "quality").distinct()
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = found.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("quality", "ascending")]).combine_chunks()
     texts = rows.column("text").combine_chunks()
     return train(pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts, rows.column("quality").to_numpy())

@@ -310,3 +310,9 @@ def test_uneven_numbers_are_dealt_to_even_blocks(spark):
     ids = [*range(3000), *range(10**9, 10**9 + 3000), 10**15]
     blocks = sketches.with_block(spark.createDataFrame([(i,) for i in ids], "doc_id long"), "doc_id", "block")
     assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] <= 2 * sketches.BLOCK_ROWS
+
+
+def test_repeated_documents_and_labels_do_not_change_the_model(docs):
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    one, two = quality.fit(docs, labels), quality.fit(docs.union(docs).union(docs), labels.union(labels))
+    assert (one.weights == two.weights).all() and one.bias == two.bias
