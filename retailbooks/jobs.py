@@ -24,9 +24,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from . import sinks
-from .functions.periods import Periods, as_date, gm_periods, month_end, month_start
-from .plans import ledger, margin, plan_sales, sales
-from .sources import ingest, state
+from .functions.periods import Periods, as_date, gm_periods, month_end, month_ends_between, month_start
+from .plans import baskets, forecast, ledger, margin, plan_sales, returns, revisions, sales
+from .plans import item_margins as items
+from .sources import ingest, quarantine, state
 from .sources.tables import Tables
 from .session import configure
 from .storage import job_path, source_key
@@ -54,6 +55,13 @@ def _end(t, end):
     return as_date(end) if end else _latest_month_end(t, "invoice_headers", "invoice_date")
 
 
+def _month_ends(t, first, last) -> list[dt.date]:
+    ends = month_ends_between(*_month_range(t, first, last))
+    if not ends:
+        raise ValueError("no month end in range")
+    return ends
+
+
 def _as_of(t, as_of):
     return as_date(as_of) if as_of else _latest_month_end(t, "sales_detail", "trans_date") + dt.timedelta(days=1)
 
@@ -261,6 +269,20 @@ def gm_py_only_families(spark, tables_dir, as_of=None):
     return margin.gm_py_only_families(t, _as_of(t, as_of))
 
 
+def item_margins(spark, tables_dir, first_month_end=None, last_month_end=None, table_path=None):
+    """Write the margin of every sold item into a table by month, and return the months asked for."""
+    t = _tables(spark, tables_dir)
+    ends = _month_ends(t, first_month_end, last_month_end)
+    path = table_path or job_path(spark, "tables", source_key(tables_dir), "item_margins")
+    items.write_item_margins(t, ends, path)
+    return items.read_item_margins(spark, path, ends)
+
+
+def margin_bridge(spark, tables_dir, as_of=None):
+    t = _tables(spark, tables_dir)
+    return items.margin_bridge(t, _as_of(t, as_of))
+
+
 def family_sales_mix(spark, tables_dir, from_date=None, to_date=None):
     t = _tables(spark, tables_dir)
     return margin.family_sales_mix(t, *_window(t, from_date, to_date))
@@ -325,6 +347,8 @@ monthly_net_sales = _view(sales.monthly_net_sales)
 trailing_12m_net_sales = _view(sales.trailing_12m_net_sales)
 trailing_12m_family_net_sales = _view(sales.trailing_12m_family_net_sales)
 reporting_family_map = _view(sales.reporting_family_map)
+return_cohorts = _view(returns.return_cohorts)
+sales_revisions = _view(revisions.sales_revisions)
 load_delay_quantiles = _view(sales.load_delay_quantiles)
 
 
@@ -333,6 +357,17 @@ def t12m_report_as_published(spark, tables_dir):
     return sales.t12m_dashboard(_tables(spark, tables_dir))
 
 
+def products_bought_together(spark, tables_dir, min_orders=1):
+    return baskets.products_bought_together(_tables(spark, tables_dir), min_orders)
+
+
+def family_sales_forecast(spark, tables_dir, last_month=None, horizon=3):
+    """Expected net sales per family for the months after ``last_month`` (default: the latest of the data)."""
+    t = _tables(spark, tables_dir)
+    first, last = t["sales_detail"].agg(F.min("trans_date"), F.max("trans_date")).first()
+    return forecast.family_sales_forecast(t, month_start(first), month_start(as_date(last_month) if last_month else last), horizon)
+
+
 def top_products_month(spark, tables_dir, k=10):
     return sales.top_products_month(_tables(spark, tables_dir), k)
 
@@ -380,6 +415,13 @@ def invoice_headers_ingest(spark, tables_dir, table_path=None):
                          table_path or job_path(spark, "tables", source_key(tables_dir), "invoice_headers"))
 
 
+def sales_detail_quarantine(spark, tables_dir, table_path=None):
+    """Split item sales into a clean and a quarantine table, and return the rows set aside with their faults."""
+    path = table_path or job_path(spark, "tables", source_key(tables_dir), "sales_detail_checked")
+    quarantine.split_sales(_tables(spark, tables_dir), path)
+    return quarantine.quarantined_sales(spark, path)
+
+
 def _stream_source(t: Tables, name: str) -> str:
     # The file source lists files matching this pattern: the table's file or its part files.
     return t.path(name) + "*"
@@ -426,11 +468,12 @@ def write_plan_history(spark, tables_dir, out, first_end=None, last_end=None, ch
                                first, last, chunk_months, resume)
 
 
-def write_gm_history(spark, tables_dir, out, first_month_end=None, last_month_end=None, chunk_months=12):
+def write_gm_history(spark, tables_dir, out, first_month_end=None, last_month_end=None, chunk_months=12, resume=True):
+    """Write the margin report of every month that ``out`` lacks, or without ``resume`` of every month, in place of what it held."""
     t = _tables(spark, tables_dir)
     first, last = _month_range(t, first_month_end, last_month_end)
     return sinks.write_history(spark, lambda a, b: margin.gm_by_family_history(t, a, b), out, "mtd",
-                               first, last, chunk_months)
+                               first, last, chunk_months, resume)
 
 
 WRITERS = {

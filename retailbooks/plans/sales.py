@@ -23,7 +23,7 @@ SALES_RECORD = [c for c in SALES_COLS if c != "loaded_at"]
 INVOICE_COLS = [f.name for f in SCHEMAS["invoice_headers"].fields]
 
 
-def _with_family(sd: DataFrame, tables: Tables) -> DataFrame:
+def with_family(sd: DataFrame, tables: Tables) -> DataFrame:
     """Attach category family; k matching categories give k rows, none gives null."""
     cat = tables["categories"].select(F.col("category_id").alias("c_category_id"), "family")
     return sd.join(lookup(cat, tables, "categories"), sd["category_id"] == cat["c_category_id"], "left").drop("c_category_id")
@@ -158,7 +158,7 @@ def product_month_orders_approx(tables: Tables, lg_k: int = 12) -> DataFrame:
 
 
 def family_month_returns(tables: Tables) -> DataFrame:
-    sd = _with_family(tables["sales_detail"].select("trans_date", "category_id", "net_units", "net_sales"), tables)
+    sd = with_family(tables["sales_detail"].select("trans_date", "category_id", "net_units", "net_sales"), tables)
     ret = F.col("net_units") < 0
     g = sd.groupBy(F.last_day("trans_date").alias("month_end"), "family").agg(
         F.count(F.when(ret, 1)).cast("bigint").alias("return_rows"),
@@ -305,7 +305,7 @@ def t12m_dashboard(tables: Tables) -> DataFrame:
 
 def trailing_12m_family_net_sales(tables: Tables) -> DataFrame:
     """Trailing twelve-month net sales per family on a gap-free month grid."""
-    sd = _with_family(tables["sales_detail"].select("trans_date", "category_id", "net_sales"), tables)
+    sd = with_family(tables["sales_detail"].select("trans_date", "category_id", "net_sales"), tables)
     monthly = sd.groupBy("family", F.trunc("trans_date", "month").alias("month")).agg(
         F.sum("net_sales").alias("net_sales"))
     span = tables["sales_detail"].select(F.trunc("trans_date", "month").alias("month"))

@@ -9,6 +9,9 @@ The library never chooses a machine-local folder itself.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -40,3 +43,16 @@ def source_key(tables_dir: str) -> str:
     norm = tables_dir.rstrip("/")
     base = norm.rsplit("/", 1)[-1] or "root"
     return f"{base}-{hashlib.sha1(norm.encode()).hexdigest()[:10]}"
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``df``, written once to the shared folder for several readers; removed when the block ends."""
+    spark = df.sparkSession
+    path = job_path(spark, "staged", uuid.uuid4().hex)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

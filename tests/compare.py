@@ -34,16 +34,24 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame):
+def rows_of(pdf: pd.DataFrame, inexact=frozenset()):
+    """The rows in an order of their own; the columns ``inexact`` only order rows that are alike otherwise."""
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    places = sorted(range(len(pdf.columns)), key=lambda i: pdf.columns[i] in inexact)
+    return sorted(out, key=lambda r: tuple((r[i] is None, str(r[i])) for i in places))
+
+
+def _same(a, b) -> bool:
+    """Equal, or as near as floating-point sums in another order are."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6))
 
 
 def assert_same(spark_pdf: pd.DataFrame, oracle_pdf: pd.DataFrame, name: str = ""):
     assert list(spark_pdf.columns) == list(oracle_pdf.columns), (name, list(spark_pdf.columns), list(oracle_pdf.columns))
-    a, b = rows_of(spark_pdf), rows_of(oracle_pdf)
+    inexact = frozenset(spark_pdf.columns[spark_pdf.dtypes == "float64"])
+    a, b = rows_of(spark_pdf, inexact), rows_of(oracle_pdf, inexact)
     assert len(a) == len(b), f"{name}: {len(a)} rows vs {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not all(map(_same, x, y))]
     assert not diffs, f"{name}: {len(diffs)} rows differ, e.g. {diffs[:3]}"
