@@ -27,6 +27,7 @@ from . import sinks
 from .functions.periods import Periods, as_date, gm_periods, month_end, month_ends_between, month_start
 from .plans import baskets, forecast, ledger, margin, plan_sales, returns, revisions, sales
 from .plans import item_margins as items
+from .sources import by_order as by_order_id
 from .sources import ingest, quarantine, state
 from .sources.tables import Tables
 from .session import configure
@@ -34,8 +35,10 @@ from .storage import job_path, source_key
 from .streaming import daily_sales, family_sales, invoice_state
 
 
-def _tables(spark, tables_dir) -> Tables:
-    return Tables(spark, tables_dir)
+def _tables(spark, tables_dir, by_order=None) -> Tables:
+    """The tables in a folder; with ``by_order``, invoices and item costs from that database (see `store_by_order`)."""
+    t = Tables(spark, tables_dir)
+    return by_order_id.from_buckets(t, by_order) if by_order else t
 
 
 def _latest_month_end(t: Tables, table: str, col: str) -> dt.date:
@@ -249,8 +252,8 @@ def gm_family_pnl(spark, tables_dir, from_date=None, to_date=None, zero_if_null=
     return margin.gm_family_pnl(t, *_window(t, from_date, to_date), zero_if_null)
 
 
-def gm_by_family(spark, tables_dir, as_of=None):
-    t = _tables(spark, tables_dir)
+def gm_by_family(spark, tables_dir, as_of=None, by_order=None):
+    t = _tables(spark, tables_dir, by_order)
     return margin.gm_by_family(t, _as_of(t, as_of))
 
 
@@ -269,9 +272,9 @@ def gm_py_only_families(spark, tables_dir, as_of=None):
     return margin.gm_py_only_families(t, _as_of(t, as_of))
 
 
-def item_margins(spark, tables_dir, first_month_end=None, last_month_end=None, table_path=None):
+def item_margins(spark, tables_dir, first_month_end=None, last_month_end=None, table_path=None, by_order=None):
     """Write the margin of every sold item into a table by month, and return the months asked for."""
-    t = _tables(spark, tables_dir)
+    t = _tables(spark, tables_dir, by_order)
     ends = _month_ends(t, first_month_end, last_month_end)
     path = table_path or job_path(spark, "tables", source_key(tables_dir), "item_margins")
     items.write_item_margins(t, ends, path)
@@ -454,10 +457,10 @@ def write_plan_report(spark, tables_dir, out, end=None):
     sinks.write_months(plan_sales.plan_sales_by_plan(t, e).withColumn("report_end", F.lit(e)), out, "report_end", [e])
 
 
-def write_gm_report(spark, tables_dir, out, as_of=None):
+def write_gm_report(spark, tables_dir, out, as_of=None, by_order=None):
     """Write the margin report for one run date into ``out``, partitioned by mtd (its CY month)."""
     day = _as_of(_tables(spark, tables_dir), as_of)
-    sinks.write_months(gm_by_family(spark, tables_dir, day), out, "mtd", [gm_periods(day).current.end])
+    sinks.write_months(gm_by_family(spark, tables_dir, day, by_order), out, "mtd", [gm_periods(day).current.end])
 
 
 def write_plan_history(spark, tables_dir, out, first_end=None, last_end=None, chunk_months=12, resume=False):
@@ -476,7 +479,13 @@ def write_gm_history(spark, tables_dir, out, first_month_end=None, last_month_en
                                first, last, chunk_months, resume)
 
 
+def store_by_order(spark, tables_dir, out, buckets=0):
+    """Store invoices and item costs in buckets by order id in the database ``out``, for jobs run with ``by_order``."""
+    by_order_id.store_by_order(_tables(spark, tables_dir), out, buckets or None)
+
+
 WRITERS = {
+    "store_by_order": store_by_order,
     "plan_sales_by_plan": write_plan_report,
     "gm_by_family": write_gm_report,
     "plan_sales_history": write_plan_history,

@@ -82,6 +82,23 @@ def test_item_pipeline_shuffles_item_rows_by_order_id_once(spark, sf_dir):
     assert sorted(keys) == sorted(["order_id", "order_id", "c_order_id", "order_id", "product_id", "p_product_id"])
 
 
+def test_bucketed_invoices_and_costs_are_not_shuffled(spark, sf_dir):
+    """A monthly job moves only its own month: no exchange lies above the scan of an order history."""
+    from retailbooks.functions.periods import Periods
+    from retailbooks.sources.by_order import from_buckets, store_by_order
+    t, month = Tables(spark, sf_dir), Periods.single(dt.date(2025, 6, 1), dt.date(2025, 6, 30))
+    store_by_order(t, "orders_for_plan_test")
+    bucketed = from_buckets(t, "orders_for_plan_test")
+    with large_cluster_plan(spark):
+        plan = _plan(margin.sales_item_rollup(bucketed, month))
+    keys = sorted(e.split("#")[0] for e in re.findall(r"Exchange hashpartitioning\(([^,]*)", plan))
+    # One month of sales and of product info by order id; items and products by product id.
+    assert keys == ["order_id", "order_id", "p_product_id", "product_id"]
+    assert plan.count("Bucketed: true") == 2
+    want = margin.gm_by_family(t, dt.date(2025, 7, 1)).collect()
+    assert want and margin.gm_by_family(bucketed, dt.date(2025, 7, 1)).collect() == want
+
+
 @contextmanager
 def _conf(spark, conf):
     old = {k: spark.conf.get(k, None) for k in conf}
