@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailbooks.llm import bpe, licences, near_copies, near_vectors, packing, private_data, quality, repeats, sketches
+from retailbooks.llm import archives, bpe, divergence, infilling, licences, near_copies, near_vectors, packing, private_data, quality, repeats, sketches
+from retailbooks.llm.stages import shared_folder
 from retailbooks.llm.texts import read_table
 
 
@@ -119,3 +121,33 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(by_form), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: size and digest of its html, and whether its archive record holds it or refers to a copy's.
+
+    The pages are written into archives in the shared folder first, and every value is read back from there.
+    """
+    path = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
+    archives.write_archives(read_table(spark, folder, "pages"), path)
+    number = lambda c: F.nullif(c, F.lit("")).cast("long").alias(c)
+    return archives.read_archives(spark, path).select(number("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to"))
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how it was cut for infilling, and digests of the sample and of the text rebuilt from it."""
+    found = infilling.fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of each source lies from every other of its language, and the terms that set it apart."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
