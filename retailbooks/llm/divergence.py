@@ -41,11 +41,11 @@ def collapsed(docs: DataFrame) -> DataFrame:
     return texts.join(sources, ["lang", "digest"]).drop("digest")
 
 
-def term_counts(texts: DataFrame) -> DataFrame:
-    """Per language, source and term: how often it occurs there, and in how many documents. texts: see `collapsed`."""
+def term_counts(texts: DataFrame, least_documents: int) -> DataFrame:
+    """Per language, source and term in at least `least_documents` of the language: count there, and in_lang. texts: see `collapsed`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, docs, held = defaultdict(Counter), defaultdict(Counter), 0
+        counts, docs = defaultdict(Counter), defaultdict(Counter)
         for batch in slices(batches, "text"):
             for lang, text, sources in zip(*(batch.column(c).to_pylist() for c in ("lang", "text", "sources")), strict=True):
                 found = Counter(TERM.findall(text.encode().lower()))
@@ -53,10 +53,9 @@ def term_counts(texts: DataFrame) -> DataFrame:
                     group, copies = (lang, s["source"]), s["copies"]
                     counts[group].update(found if copies == 1 else {t: n * copies for t, n in found.items()})
                     docs[group].update(found.keys() if copies == 1 else dict.fromkeys(found, copies))
-                held += len(found) * len(sources)
-            if held > HELD_TERMS:
+            if sum(map(len, counts.values())) > HELD_TERMS:
                 yield from listed(counts, docs)
-                counts, docs, held = defaultdict(Counter), defaultdict(Counter), 0
+                counts, docs = defaultdict(Counter), defaultdict(Counter)
         yield from listed(counts, docs)
 
     def listed(counts: dict, docs: dict) -> Iterator[pa.RecordBatch]:
@@ -67,8 +66,13 @@ def term_counts(texts: DataFrame) -> DataFrame:
             columns += [pa.array(own.values(), pa.int64()), pa.array([within[t] for t in terms], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "count", "docs"])
 
-    return texts.select("lang", "text", "sources").mapInArrow(run, COUNTED).groupBy("lang", "source", "term").agg(
-        F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    # Counts are summed in the tasks already. One shuffle brings all sources' counts of a term together, a few rows
+    # for each task that met it, and most terms are too rare to leave it.
+    found = texts.select("lang", "text", "sources").mapInArrow(run, COUNTED).repartition("lang", "term")
+    own = found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    term = Window.partitionBy("lang", "term")
+    whole = own.select("lang", "source", "term", "count", F.sum("count").over(term).alias("in_lang"), F.sum("docs").over(term).alias("docs"))
+    return whole.where(F.col("docs") >= least_documents).drop("docs")
 
 
 def _share(count: F.Column, total: F.Column, terms: F.Column) -> F.Column:
@@ -90,10 +94,8 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     """
     texts = stored(collapsed(docs))
     groups = texts.select("lang", F.explode("sources.source").alias("source")).distinct()
-    counts = stored(term_counts(texts))
-    kept = counts.groupBy("lang", "term").agg(F.sum("count").alias("in_lang"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents)
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
-    own = counts.drop("docs").join(kept.drop("docs"), ["lang", "term"])
+    own = stored(term_counts(texts, least_documents))
+    langs = own.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("count").alias("lang_total"))
     totals = own.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
     none = _share(F.lit(0), F.col("total"), F.col("terms"))
