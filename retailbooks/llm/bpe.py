@@ -164,12 +164,12 @@ class WordBpe:
         places, counts = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             if text:
-                words = WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
+                words = [w for w in WHITE_SPACE.split(text) if w] if SEPARATORS.search(text) else text.split()
                 places.append(np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)))
                 counts[i] = len(words)
         if self.places.new:
             self._learn()
-        if not places:
+        if not counts.any():
             return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
         place = np.concatenate(places)
         starts = self.starts[place]
