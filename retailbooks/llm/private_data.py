@@ -37,6 +37,7 @@ LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
 
 #: What may be an identifier: a short word with five digits or more.
 NUMBERED = re.compile(r"[0-9](?:[^\s0-9]{0,3}[0-9]){4,}")
+#: Characters of the longest identifier behind a label, and of the stretch before a value where its label is looked for.
 LONGEST = 64
 #: A label: one or two words and a sign that announces a value.
 LABEL = re.compile(r"((?:[^\W\d_]+[ .-]{1,2})?[^\W\d_]+)\.? ?[:=#] ?[\"'(<]?$")
@@ -81,7 +82,7 @@ def by_form(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def mentions(text: str | None) -> list[dict]:
+def mentions(text: str | None, longest: int = LONGEST) -> list[dict]:
     """All personal data by form, and with a null kind what stands behind a label and may be an identifier."""
     if not text:
         return []
@@ -89,16 +90,16 @@ def mentions(text: str | None) -> list[dict]:
     taken = sorted((a, b) for _, a, b in found)
     i = free = 0
     while m := NUMBERED.search(text, free):
-        before, after = text[max(free, m.start() - LONGEST) : m.start()], text[m.end() : m.end() + LONGEST]
+        before, after = text[max(free, m.start() - longest) : m.start()], text[m.end() : m.end() + longest]
         start = m.start() - len(re.search(r"[^\s:=#\"'(<]*$", before)[0])
         end = free = m.end() + len(re.match(r"[^\s\"')>,;!?]*", after)[0].rstrip("."))
         while i < len(taken) and taken[i][1] <= start:
             i += 1
-        if end - start <= LONGEST and (i == len(taken) or taken[i][0] >= end):
+        if end - start <= longest and (i == len(taken) or taken[i][0] >= end):
             found.append((None, start, end))
     rows = []
     for kind, start, end in found:
-        before = text[max(0, start - LONGEST) : start]
+        before = text[max(0, start - longest) : start]
         label = LABEL.search(before) or WORDING.search(before)
         if kind or label:
             value = int.from_bytes(blake2b(text[start:end].encode(), digest_size=8).digest(), "little", signed=True)
@@ -131,18 +132,21 @@ def _trusted_by_seeds(edges: DataFrame, rounds: int) -> DataFrame:
     return labels.join(seeds, "label").where((F.col("trust") >= TRUST) & (F.col("seeds") >= SEEDS)).select("label")
 
 
-def private_spans(docs: DataFrame, text: str = "text") -> DataFrame:
+def private_spans(docs: DataFrame, text: str = "text", longest: int = LONGEST) -> DataFrame:
     """Every row without its text, with `spans`: kind, start and end (in characters) of all personal data, by start.
 
     Spans of different kinds may overlap. Null and empty texts have none. Rows alike stay rows of their
     own, but the same value counts once for a label. A column that is already called spans is replaced.
+
+    Texts are searched whole. Data with a form of its own may have any length; an identifier behind a label has at
+    most `longest` characters, and its label stands within as many before it.
     """
     docs = docs.drop("spans")
     key = free_name(docs, "row_key")
     rows = with_row_key(docs, key).select(F.struct(*(c for c in docs.columns if c != text)).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     kind = StructType.fromDDL(f"mentions array<{MENTION}>")
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("label", pa.string()), ("value", pa.int64())]))
-    read = stored(map_texts(rows, "text", kind, lambda texts: [pa.array([mentions(t) for t in texts.to_pylist()], arrow)]))
+    read = stored(map_texts(rows, "text", kind, lambda texts: [pa.array([mentions(t, longest) for t in texts.to_pylist()], arrow)]))
 
     labelled = read.select("key", F.explode("mentions").alias("m")).select("key", "m.*").where("label is not null")
     trusted = trusted_labels(labelled.select("label", "value", F.col("kind").isNotNull().alias("seed")))

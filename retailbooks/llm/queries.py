@@ -70,7 +70,7 @@ def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The edited copy ends with the beginning of the next document, by doc_id, in place of its last quarter.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = sketches.with_next(sketches.with_sketch(docs, "text", "own"), "doc_id", {"next_text": "text", "next": "own"})
+    paired = sketches.with_next(sketches.with_sketch(docs, "text", "own"), "doc_id", {"next_text": "text", "next": "own"}, ties=["text"])
     n, quarter = F.length("text"), F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
     rows = sketches.with_sketch(paired.withColumn("edited_text", edited), "edited_text", "edited")
@@ -117,9 +117,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     by_form = F.filter("spans", lambda s: s.kind != "id")
     return found.select(
         "doc_id",
-        *(count(kind) for kind in private_data.KINDS),
+        *(count(kind) for kind in private_data.KINDS if kind != "id"),
         F.sha2(listed(by_form), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        count("id"),
     )
 
 

@@ -59,6 +59,14 @@ def likeness(a: str, b: str) -> Column:
     return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
 
 
+def merged(a: str, b: str) -> Column:
+    """The sketch of two texts together. It keeps all hashes only where both sketches do, else those below the threshold."""
+    union = F.array_sort(F.array_union(a, b))
+    both_whole = (F.array_max(a) >= LIMIT) & (F.array_max(b) >= LIMIT)
+    whole = both_whole | (F.size(a) == 0) | (F.size(b) == 0)
+    return F.when(F.coalesce(whole, F.lit(False)), union).otherwise(_below(union))
+
+
 def shown(sketch: str) -> Column:
     """A sketch as text: its hashes in hexadecimal, in order."""
     return F.array_join(F.transform(sketch, lambda h: F.lower(F.hex(h))), "")
@@ -78,15 +86,27 @@ def with_block(df: DataFrame, order: str, into: str) -> DataFrame:
     return cut.transform(df.withColumn(number, F.coalesce(F.col(order).cast("double"), F.lit(-infinite)))).drop(number)
 
 
-def with_next(df: DataFrame, order: str, values: dict[str, str]) -> DataFrame:
+def with_next(df: DataFrame, order: str, values: dict[str, str], ties: list[str] | None = None) -> DataFrame:
     """Every row with values of the next one by the number `order`; after the last comes the first.
 
     `values` maps new columns to those they are taken from. Rows are put in order in blocks of
     about equally many, each with a copy of the next block's first row. Null numbers come first; rows with
-    equal numbers stand in the order of a hash of their values.
+    equal numbers stand in the order of a hash of the columns `ties`, by default those of `values`. New columns
+    replace those that are already called like them.
     """
-    tie, block, copy = (free_name(df, f"next_{x}") for x in ("tie", "block", "copy"))
-    rows = with_block(df, order, block).withColumn(tie, F.xxhash64(*values.values()))
+    known = df
+    df = df.select(*(F.col(c).alias(f"own_{i}") for i, c in enumerate(df.columns)))
+    own = {c: f"own_{i}" for i, c in enumerate(known.columns)}
+    order, taken = own[order], {new: own[c] for new, c in values.items()}
+    found = _with_next(df, order, {f"new_{i}": c for i, c in enumerate(taken.values())}, [own[c] for c in ties or values.values()])
+    added = {new: f"new_{i}" for i, new in enumerate(taken)}
+    return found.select(*(F.col(own[c]).alias(c) for c in known.columns if c not in added), *(F.col(c).alias(new) for new, c in added.items()))
+
+
+def _with_next(df: DataFrame, order: str, values: dict[str, str], ties: list[str]) -> DataFrame:
+    """As `with_next`, for columns whose names don't clash with those used here."""
+    tie, block, copy = "next_tie", "next_block", "next_copy"
+    rows = with_block(df, order, block).withColumn(tie, F.xxhash64(*ties))
     place = F.struct(F.col(order), F.col(tie))
     firsts = rows.groupBy(block).agg(F.min(place).alias("first"))
     ring = Window.orderBy(block)

@@ -316,3 +316,34 @@ def test_repeated_documents_and_labels_do_not_change_the_model(docs):
     labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
     one, two = quality.fit(docs, labels), quality.fit(docs.union(docs).union(docs), labels.union(labels))
     assert (one.weights == two.weights).all() and one.bias == two.bias
+
+
+def test_texts_without_words_and_with_separators_encode_like_the_library(spark):
+    # Made up: a slice of blanks only, and separators that the vocabulary's pattern keeps in words beside white space at the ends.
+    for texts in ([" \t ", "\n"], [" a\x1cb new words ", "\x1d \x1e more\x1f\n", "then others", "\x1c"]):
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+        library = Tokenizer.from_file(vocabulary_path())
+        want = {i: library.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+        assert by_id(bpe.encode(rows, vocabulary_path()), "ids") == want
+        pieces = packing.token_pieces(rows, vocabulary_path())
+        assert by_id(pieces, "length") == {i: len(ids) + 1 for i, ids in want.items()}
+
+
+def test_merged_sketches_still_tell_what_they_hold(spark):
+    dice = random.Random(4)
+    text = lambda n: " ".join("".join(dice.choices("abcdefg", k=6)) for _ in range(n))
+    long, short, other = text(2000), text(40), text(40)
+    rows = spark.createDataFrame([(f"{long} {short}", short, other)], "long string, short string, other string")
+    for name in ("long", "short", "other"):
+        rows = sketches.with_sketch(rows, name, f"{name}_sketch")
+    rows = rows.withColumn("both", sketches.merged("long_sketch", "other_sketch")).withColumn("shorts", sketches.merged("short_sketch", "other_sketch"))
+    pairs = [("short_sketch", "both"), ("other_sketch", "both"), ("short_sketch", "shorts"), ("long_sketch", "both"), ("short_sketch", "other_sketch")]
+    assert list(rows.select(*(sketches.likeness(a, b) for a, b in pairs)).first()) == [1, 1, 1, 1, 0]
+
+
+def test_next_rows_with_clashing_names(spark):
+    names = ["of", "first", "behind", "to", "next_tie", "after"]
+    rows = spark.createDataFrame([(i, f"t{i}") for i in range(700)], "doc_id int, text string").select("*", *(F.lit("x").alias(c) for c in names))
+    found = sketches.with_next(rows, "doc_id", {"after": "text"})
+    assert by_id(found, "after") == {i: f"t{(i + 1) % 700}" for i in range(700)}
+    assert found.columns == [*rows.columns[:-1], "after"]
