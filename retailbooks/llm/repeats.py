@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
 from retailbooks.llm.rolling import Rolling, flat, mix, words
-from retailbooks.llm.stages import stored
+from retailbooks.llm.stages import discard, stored
 from retailbooks.llm.texts import free_name, slices, with_row_key
 
 #: Share of a passage that its k-gram takes up.
@@ -267,6 +267,7 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_t
     # Stored, so that the join has a shuffle on both sides and Spark can split a k-gram that very many texts hold.
     common = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
     shared = stored(found.join(common.hint("merge"), "gram"))
+    discard(found, common)
 
     kinds = stored(shared.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "starts", "by_word")).alias("at")))
     long = F.when(F.col("by_word"), coded_length).otherwise(length)
