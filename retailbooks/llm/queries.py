@@ -96,9 +96,14 @@ def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_vectors.near_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
 
 
-def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the bytes and runs of bytes removed as repeats of 400 bytes or more, and a digest of what is left."""
-    found = repeats.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+def texts_without_repeats(spark: SparkSession, folder: str, n_words: int = 51) -> DataFrame:
+    """Per document: the bytes and runs of bytes removed as repeats of 400 bytes or more, and a digest of what is left.
+
+    n_passages counts the stretches of `n_words` words or more that stand in several places. They stay in the text
+    unless they have 400 bytes.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = repeats.without_repeats(docs, n_words=n_words, cut_words=False)
     lengths = F.transform("removed", lambda r: r.end - r.start)
     return found.select(
         "doc_id",
@@ -106,6 +111,7 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

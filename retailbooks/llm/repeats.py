@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
 from retailbooks.llm.rolling import Rolling, flat, mix, words
-from retailbooks.llm.stages import discard, stored
+from retailbooks.llm.stages import stored
 from retailbooks.llm.texts import free_name, slices, with_row_key
 
 #: Share of a passage that its k-gram takes up.
@@ -212,7 +212,18 @@ def _scanned(stretches: DataFrame, length: int, coded_length: int) -> DataFrame:
     return stretches.repartition("gram", "share").mapInArrow(run, FOUND)
 
 
-def _cut(rows: DataFrame, added: StructType) -> DataFrame:
+def _runs(spans: list[dict]) -> list[dict]:
+    """The spans in order, with those that touch joined."""
+    runs = []
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if runs and span["start"] <= runs[-1]["end"]:
+            runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+        else:
+            runs.append(span)
+    return runs
+
+
+def _cut(rows: DataFrame, added: StructType, cut_words: bool) -> DataFrame:
     """Take the covered bytes out of every text. rows: row, text, covered (list of start, end and by_word, or null).
 
     What is left is returned as bytes, or where `added` asks for a string, as the whole characters among them.
@@ -221,27 +232,27 @@ def _cut(rows: DataFrame, added: StructType) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            sizes, removed, kept = [], [], []
+            sizes, removed, kept, passages = [], [], [], []
             for text, covered in zip(part.column("text").to_pylist(), part.column("covered").to_pylist(), strict=True):
-                data, runs = text.encode(), []
-                for span in sorted(_in_text(data, covered or []), key=lambda s: s["start"]):
-                    if runs and span["start"] <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(runs[-1]["end"], span["end"])
-                    else:
-                        runs.append(span)
+                data, covered = text.encode(), covered or []
+                runs = _runs(_in_text(data, [s for s in covered if cut_words or not s["by_word"]]))
+                passages.append(_runs(_in_text(data, [s for s in covered if s["by_word"]])))
                 edges = [0, *(e for r in runs for e in (r["start"], r["end"])), len(data)]
                 sizes.append(len(data))
                 removed.append(runs)
                 left = [data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
                 kept.append("".join(x.decode(errors="ignore") for x in left) if whole else b"".join(left))
-            spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(sizes, pa.int64()), spans, pa.array(kept, pa.string() if whole else pa.binary())], names=["row", *added.names])
+            spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            columns = [pa.array(sizes, pa.int64()), pa.array(removed, spans), pa.array(kept, pa.string() if whole else pa.binary()), pa.array(passages, spans)]
+            yield pa.RecordBatch.from_arrays([part.column("row"), *columns], names=["row", *added.names])
 
     return rows.mapInArrow(run, StructType([rows.schema["row"], *added.fields]))
 
 
-def without_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_text: bool = False, n_words: int = 0) -> DataFrame:
-    """Every row without its text, with n_bytes, removed and kept.
+def without_repeats(
+    docs: DataFrame, length: int = 400, text: str = "text", as_text: bool = False, n_words: int = 0, cut_words: bool = True
+) -> DataFrame:
+    """Every row without its text, with n_bytes, removed, kept and passages.
 
     Texts are taken as UTF-8 bytes. Each byte that lies in a passage of `length` bytes which also begins
     anywhere else, in the same text or another, is removed, at all its places. removed lists the runs of
@@ -251,11 +262,13 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_t
     own, so that long ones remove each other. Columns already called like the new ones are replaced.
 
     With `n_words`, passages of so many words that stand in several places are removed too, however few bytes
-    they have. White space separates words; how much of it, and which, makes no difference.
+    they have. White space separates words; how much of it, and which, makes no difference. passages lists the runs
+    of such words; without `cut_words` they are listed only, and stay in the text.
     """
     coded_length = n_words * CODE
     span = StructType().add("start", LongType()).add("end", LongType())
     added = StructType().add("n_bytes", LongType()).add("removed", ArrayType(span)).add("kept", StringType() if as_text else BinaryType())
+    added = added.add("passages", ArrayType(span))
     docs = docs.drop(*added.names)
     key = free_name(docs, "row_key")
     rows = with_row_key(docs, key).select(
@@ -267,7 +280,6 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_t
     # Stored, so that the join has a shuffle on both sides and Spark can split a k-gram that very many texts hold.
     common = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
     shared = stored(found.join(common.hint("merge"), "gram"))
-    discard(found, common)
 
     kinds = stored(shared.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "starts", "by_word")).alias("at")))
     long = F.when(F.col("by_word"), coded_length).otherwise(length)
@@ -280,4 +292,4 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_t
     # Both joins need all columns, so that they share one exchange of the texts.
     around = _stretches(rows.join(by_text.hint("merge"), "key").select("row", "key", "text", "looked"), length, coded_length)
     covered = settled.unionByName(_scanned(around, length, coded_length)).groupBy("key").agg(F.collect_list(F.struct("start", "end", "by_word")).alias("covered"))
-    return _cut(rows.join(covered.hint("merge"), "key", "left").select("row", "text", "covered"), added).select("row.*", *added.names)
+    return _cut(rows.join(covered.hint("merge"), "key", "left").select("row", "text", "covered"), added, cut_words).select("row.*", *added.names)

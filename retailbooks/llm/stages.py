@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from weakref import WeakKeyDictionary
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 #: Spark's setting that removes shuffle files at the end of a query.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+#: The tables stored so far by each job under way, the innermost last.
+_steps: list[list[str]] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +36,20 @@ def stored(df: DataFrame) -> DataFrame:
         df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(CLEAN_UP, before)
-    table = spark.read.schema(df.schema).parquet(path)
-    _folders[table] = path
-    return table
+    if _steps:
+        _steps[-1].append(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def discard(*tables: DataFrame) -> None:
-    """Delete tables that `stored` wrote in this run, once no later step reads them."""
-    for table in tables:
-        folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
-        folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+def finished(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """What `job` returns, stored. The tables that `job` stored on its way are deleted then."""
+    _steps.append([])
+    try:
+        result = stored(job())
+        *before, _ = _steps[-1]
+    finally:
+        _steps.pop()
+    for path in before:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
