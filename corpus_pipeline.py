@@ -1,7 +1,9 @@
 """Cleaning of a corpus for language-model training, from raw documents to packed sequences.
 
 Each stage takes the documents that the one before it left, as a table in the shared folder, so a lost
-executor never costs more than the stage under way. All stages but the last return the same columns.
+executor never costs more than the stage under way. A stage deletes the tables that it needed on its way. All
+stages but the last return the same columns. A null text stays null, but where repeated passages are removed it
+becomes an empty one; the classifier, the search for copies and the packing take it for empty, too.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from retailbooks.llm.near_copies import near_copies
 from retailbooks.llm.private_data import without_private_data
 from retailbooks.llm.queries import vocabulary_path
 from retailbooks.llm.repeats import without_repeats
-from retailbooks.llm.stages import stored
+from retailbooks.llm.stages import finished, stored
 from retailbooks.llm.texts import read_table
 
 #: Documents with a lower quality score are dropped.
@@ -42,17 +44,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the least doc_id, of each group of near copies; documents without words all stay."""
-    return near_copies(_boxed(docs)).where("kept").select("document.*")
+    return finished(spark, lambda: near_copies(_boxed(docs)).where("kept").select("document.*"))
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of over 50 words, or of 400 bytes or more, that stand in several places. A text may become empty."""
-    return _with_text(without_repeats(_boxed(docs), as_text=True, n_words=PASSAGE_WORDS), docs, "kept")
+    return finished(spark, lambda: _with_text(without_repeats(_boxed(docs), as_text=True, n_words=PASSAGE_WORDS), docs, "kept"))
 
 
 def no_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the kind of personal data in brackets in place of the data."""
-    return _with_text(without_private_data(_boxed(docs)), docs, "text")
+    return finished(spark, lambda: _with_text(without_private_data(_boxed(docs)), docs, "text"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
