@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
 from retailbooks.llm.rolling import Rolling, flat, mix, words
-from retailbooks.llm.stages import stored
+from retailbooks.llm.stages import finished, stored
 from retailbooks.llm.texts import free_name, slices, with_row_key
 
 #: Share of a passage that its k-gram takes up.
@@ -249,6 +249,29 @@ def _cut(rows: DataFrame, added: StructType, cut_words: bool) -> DataFrame:
     return rows.mapInArrow(run, StructType([rows.schema["row"], *added.fields]))
 
 
+def _shared_anchors(rows: DataFrame, length: int, coded_length: int) -> DataFrame:
+    """The anchors whose k-gram stands in several places."""
+    found = stored(_anchored(rows.select("key", "text"), length, coded_length))
+    # Stored, so that the join has a shuffle on both sides and Spark can split a k-gram that very many texts hold.
+    common = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
+    return found.join(common.hint("merge"), "gram")
+
+
+def _covered(rows: DataFrame, length: int, coded_length: int) -> DataFrame:
+    """Per key of a text with repeated passages, what they cover: start, end and by_word. rows: key, text."""
+    shared = finished(rows.sparkSession, lambda: _shared_anchors(rows, length, coded_length))
+    kinds = stored(shared.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "starts", "by_word")).alias("at")))
+    long = F.when(F.col("by_word"), coded_length).otherwise(length)
+    passage = [F.col("start"), (F.col("start") + F.col("starts") - 1 + long).alias("end"), F.col("by_word")]
+    settled = shared.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("key", *passage)
+    several = kinds.groupBy("gram").agg(F.ceil(F.count("*") / SHARED_ROWS).cast("int").alias("shares"), F.count("*").alias("kinds"))
+    looked = kinds.join(stored(several.where("kinds > 1")), "gram").select("at.*", "gram", "shares", (F.col("n") == 1).alias("wanted"))
+    by_text = looked.groupBy("key").agg(F.collect_list(F.struct("gram", "shares", "start", "starts", "by_word", "wanted")).alias("looked"))
+    around = _stretches(rows.select("key", "text").join(by_text.hint("merge"), "key"), length, coded_length)
+    every = settled.unionByName(_scanned(around, length, coded_length))
+    return every.groupBy("key").agg(F.collect_list(F.struct("start", "end", "by_word")).alias("covered"))
+
+
 def without_repeats(
     docs: DataFrame, length: int = 400, text: str = "text", as_text: bool = False, n_words: int = 0, cut_words: bool = True
 ) -> DataFrame:
@@ -276,20 +299,5 @@ def without_repeats(
     )
     # Stored with their keys: a later job could divide the input in another way, after a loss of executors.
     rows = stored(rows)
-    found = stored(_anchored(rows.select("key", "text"), length, coded_length))
-    # Stored, so that the join has a shuffle on both sides and Spark can split a k-gram that very many texts hold.
-    common = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
-    shared = stored(found.join(common.hint("merge"), "gram"))
-
-    kinds = stored(shared.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "starts", "by_word")).alias("at")))
-    long = F.when(F.col("by_word"), coded_length).otherwise(length)
-    passage = [F.col("start"), (F.col("start") + F.col("starts") - 1 + long).alias("end"), F.col("by_word")]
-    settled = shared.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("key", *passage)
-    several = kinds.groupBy("gram").agg(F.ceil(F.count("*") / SHARED_ROWS).cast("int").alias("shares"), F.count("*").alias("kinds"))
-    looked = kinds.join(stored(several.where("kinds > 1")), "gram").select("at.*", "gram", "shares", (F.col("n") == 1).alias("wanted"))
-    by_text = looked.groupBy("key").agg(F.collect_list(F.struct("gram", "shares", "start", "starts", "by_word", "wanted")).alias("looked"))
-
-    # Both joins need all columns, so that they share one exchange of the texts.
-    around = _stretches(rows.join(by_text.hint("merge"), "key").select("row", "key", "text", "looked"), length, coded_length)
-    covered = settled.unionByName(_scanned(around, length, coded_length)).groupBy("key").agg(F.collect_list(F.struct("start", "end", "by_word")).alias("covered"))
+    covered = finished(docs.sparkSession, lambda: _covered(rows, length, coded_length))
     return _cut(rows.join(covered.hint("merge"), "key", "left").select("row", "text", "covered"), added, cut_words).select("row.*", *added.names)

@@ -46,9 +46,11 @@ def finished(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     _steps.append([])
     try:
         result = stored(job())
-        *before, _ = _steps[-1]
+        *before, last = _steps[-1]
     finally:
         _steps.pop()
+    if _steps:
+        _steps[-1].append(last)
     for path in before:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
