@@ -35,6 +35,10 @@ GRAM_SHARE = 4
 SHARED_ROWS = 1 << 15
 #: Bytes of a word's code.
 CODE = 6
+#: Anchors alike that make up more than one in so many of all are looked up without a shuffle.
+FREQUENT = 10_000
+#: Bytes of stretches after which a task starts a new suffix family with the next k-gram.
+FAMILY_BYTES = 1 << 25
 
 # Where by_word is true, places count bytes of the coded words in place of those of the text.
 ANCHOR = "key long, gram long, whole long, start long, starts long, by_word boolean"
@@ -177,15 +181,43 @@ def _stretches(rows: DataFrame, length: int, coded_length: int) -> DataFrame:
     return rows.mapInArrow(run, STRETCH)
 
 
+def _by_family(parts: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch | None]:
+    """The parts of stretches in order of their k-grams, with a None where over `most` bytes were read and the next ones can't match them."""
+    size, last = 0, None
+    for part in parts:
+        if not len(part):
+            continue
+        own = np.stack([part.column(c).to_numpy() for c in ("gram", "share")], axis=1)
+        if size > most:
+            other = np.flatnonzero((own != last).any(axis=1))
+            if len(other):
+                if other[0]:
+                    yield part.slice(0, other[0])
+                yield None
+                part, size = part.slice(other[0]), 0
+        yield part
+        size, last = size + part.nbytes, own[-1]
+    if last is not None:
+        yield None
+
+
 def _scanned(stretches: DataFrame, length: int, coded_length: int) -> DataFrame:
     """(key, start, end, by_word) of the bytes in each wanted stretch that repeated passages cover."""
 
-    most = max(length, coded_length)
+    most, family_bytes = max(length, coded_length), FAMILY_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family, keys, starts, kinds = SuffixFamily(), [], [], []
         low = high = np.zeros(0, np.int64)
-        for part in slices(batches, "stretch"):
+        for part in _by_family(slices(batches, "stretch"), family_bytes):
+            if part is None:
+                key, start, by_word = (np.concatenate(x) for x in (keys, starts, kinds))
+                hit = (high >= 0) & (start >= 0)
+                columns = key[hit], (start + low)[hit], (start + high + np.where(by_word, coded_length, length))[hit], by_word[hit]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "start", "end", "by_word"])
+                family, keys, starts, kinds = SuffixFamily(), [], [], []
+                low = high = np.zeros(0, np.int64)
+                continue
             sizes = pc.binary_length(part.column("stretch")).to_numpy()
             data = np.frombuffer(b"".join(part.column("stretch").to_pylist()), np.uint8)
             kinds.append(part.column("by_word").to_numpy(zero_copy_only=False))
@@ -203,13 +235,8 @@ def _scanned(stretches: DataFrame, length: int, coded_length: int) -> DataFrame:
             np.maximum.at(high, found // most, found % most)
             keys.append(part.column("key").to_numpy())
             starts.append(np.where(part.column("wanted").to_numpy(zero_copy_only=False), part.column("start").to_numpy(), -1))
-        if keys:
-            key, start, by_word = (np.concatenate(x) for x in (keys, starts, kinds))
-            hit = (high >= 0) & (start >= 0)
-            columns = key[hit], (start + low)[hit], (start + high + np.where(by_word, coded_length, length))[hit], by_word[hit]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "start", "end", "by_word"])
 
-    return stretches.repartition("gram", "share").mapInArrow(run, FOUND)
+    return stretches.repartition("gram", "share").sortWithinPartitions("gram", "share").mapInArrow(run, FOUND)
 
 
 def _runs(spans: list[dict]) -> list[dict]:
@@ -249,12 +276,23 @@ def _cut(rows: DataFrame, added: StructType, cut_words: bool) -> DataFrame:
     return rows.mapInArrow(run, StructType([rows.schema["row"], *added.fields]))
 
 
+def _among(found: DataFrame, counted: DataFrame, on: list[str]) -> DataFrame:
+    """The anchors found that `counted` lists by `on`, with n, the number of anchors that each entry stands for.
+
+    An anchor that very many texts hold isn't shuffled, where it would meet in one task. Each such entry stands for
+    more than one in FREQUENT of the anchors counted, so there are always fewer than FREQUENT to broadcast.
+    """
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    often = F.col("n") * FREQUENT > total
+    frequent = F.broadcast(counted.where(often).select(on))
+    others = found.join(frequent, on, "leftanti").join(counted.where(~often).select(on).hint("merge"), on, "leftsemi")
+    return found.join(frequent, on, "leftsemi").unionByName(others)
+
+
 def _shared_anchors(rows: DataFrame, length: int, coded_length: int) -> DataFrame:
     """The anchors whose k-gram stands in several places."""
     found = stored(_anchored(rows.select("key", "text"), length, coded_length))
-    # Stored, so that the join has a shuffle on both sides and Spark can split a k-gram that very many texts hold.
-    common = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
-    return found.join(common.hint("merge"), "gram")
+    return _among(found, stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")), ["gram"])
 
 
 def _covered(rows: DataFrame, length: int, coded_length: int) -> DataFrame:
@@ -263,7 +301,7 @@ def _covered(rows: DataFrame, length: int, coded_length: int) -> DataFrame:
     kinds = stored(shared.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "starts", "by_word")).alias("at")))
     long = F.when(F.col("by_word"), coded_length).otherwise(length)
     passage = [F.col("start"), (F.col("start") + F.col("starts") - 1 + long).alias("end"), F.col("by_word")]
-    settled = shared.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("key", *passage)
+    settled = _among(shared, kinds.where("n > 1"), ["gram", "whole"]).select("key", *passage)
     several = kinds.groupBy("gram").agg(F.ceil(F.count("*") / SHARED_ROWS).cast("int").alias("shares"), F.count("*").alias("kinds"))
     looked = kinds.join(stored(several.where("kinds > 1")), "gram").select("at.*", "gram", "shares", (F.col("n") == 1).alias("wanted"))
     by_text = looked.groupBy("key").agg(F.collect_list(F.struct("gram", "shares", "start", "starts", "by_word", "wanted")).alias("looked"))

@@ -47,7 +47,12 @@ def by_id(df, *columns):
     return {r[0]: tuple(r[1:]) if len(columns) > 1 else r[1] for r in df.select("doc_id", *columns).collect()}
 
 
-def test_repeats_match_a_search_of_every_passage(docs, texts):
+@pytest.mark.parametrize("frequent, family_bytes", [(repeats.FREQUENT, repeats.FAMILY_BYTES), (30, 0), (1, 1000)])
+def test_repeats_match_a_search_of_every_passage(spark, docs, texts, monkeypatch, frequent, family_bytes):
+    # Small bounds make some or all anchors take the shuffle, and start families anew within a task.
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    monkeypatch.setattr(repeats, "FAMILY_BYTES", family_bytes)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000" if family_bytes > 1000 else "3")
     length, places = 40, {}
     data = [(t or "").encode() for t in texts]
     for i, d in enumerate(data):
@@ -64,6 +69,7 @@ def test_repeats_match_a_search_of_every_passage(docs, texts):
     assert by_id(found, "removed") == {
         i: [(m.start(), m.end()) for m in re.finditer(b"\1+", bytes(cover))] for i, cover in enumerate(covered)
     }
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_repeats_as_text_hold_no_divided_characters(spark):
