@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from . import sinks
 from .functions.periods import Periods, as_date, gm_periods, month_end, month_ends_between, month_start
-from .plans import baskets, forecast, ledger, margin, plan_sales, returns, revisions, sales
+from .plans import baskets, comparable_stores, forecast, ledger, margin, plan_sales, returns, revisions, sales
 from .plans import item_margins as items
+from .plans import plan_margins as by_plan
 from .sources import by_order as by_order_id
 from .sources import ingest, quarantine, state
 from .sources.tables import Tables
@@ -281,6 +282,12 @@ def item_margins(spark, tables_dir, first_month_end=None, last_month_end=None, t
     return items.read_item_margins(spark, path, ends)
 
 
+def plan_margins(spark, tables_dir, first_month_end=None, last_month_end=None, table_path=None, by_order=None):
+    """Write the item margins of the months asked for, and sum them by the plan group that each order was paid with."""
+    rows = item_margins(spark, tables_dir, first_month_end, last_month_end, table_path, by_order)
+    return by_plan.plan_margins(_tables(spark, tables_dir, by_order), rows)
+
+
 def margin_bridge(spark, tables_dir, as_of=None):
     t = _tables(spark, tables_dir)
     return items.margin_bridge(t, _as_of(t, as_of))
@@ -350,6 +357,7 @@ monthly_net_sales = _view(sales.monthly_net_sales)
 trailing_12m_net_sales = _view(sales.trailing_12m_net_sales)
 trailing_12m_family_net_sales = _view(sales.trailing_12m_family_net_sales)
 reporting_family_map = _view(sales.reporting_family_map)
+comparable_store_sales = _view(comparable_stores.comparable_store_sales)
 return_cohorts = _view(returns.return_cohorts)
 sales_revisions = _view(revisions.sales_revisions)
 load_delay_quantiles = _view(sales.load_delay_quantiles)

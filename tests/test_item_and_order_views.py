@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retailbooks import jobs
 from retailbooks.functions.periods import Periods
-from retailbooks.plans import baskets, forecast, margin, returns, revisions
+from retailbooks.plans import baskets, comparable_stores, forecast, margin, plan_margins, returns, revisions
 from retailbooks.plans import item_margins as items
 from retailbooks.sources import quarantine
 from retailbooks.sources.tables import Tables, from_rows
@@ -152,3 +152,41 @@ def test_forecasts_ignore_the_order_of_rows_and_later_ones(spark, sf_dir):
     assert sorted(map(tuple, got), key=str) == want
     for short in (d(2023, 4, 1), d(2024, 3, 1)):
         assert all(r["forecast"] is not None for r in forecast.family_sales_forecast(t, first, short, 12).collect())
+
+
+def test_each_item_counts_once_under_its_orders_latest_plan(spark):
+    day, load = d(2025, 1, 20), at(2025, 1, 21)
+    invoice = lambda order, plan, day=day, load=load, code="0": (order, 1, day, D(1), code, plan, 0, "1", load)
+    invoices = [invoice(1, "old", d(2025, 1, 1)), invoice(1, "two"), invoice(1, "zzz"), invoice(1, None), invoice(1, "late", d(2025, 2, 1), code="1"),
+                invoice(2, "no such plan"), invoice(3, None), invoice(4, "two", code="1")]
+    tables = Tables(spark, frames={
+        "invoice_headers": from_rows(spark, "invoice_headers", invoices),
+        "finance_plans": spark.createDataFrame([("two", 2, ""), ("two", 1, ""), ("old", 1, ""), ("zzz", 2, "")], "plan_id string, group_id int, plan_name string"),
+        "plan_groups": spark.createDataFrame([(1, "Lease"), (2, "EPNI")], "group_id int, group_name string")})
+    jan = d(2025, 1, 31)
+    rows = [(jan, 1, D(10), 4.0), (jan, 1, D(30), None), (jan, 2, D(5), 1.0), (jan, 3, None, None), (jan, 4, D(0), 2.0)]
+    got = plan_margins.plan_margins(tables, spark.createDataFrame(rows, "month_end date, order_id long, net_sales decimal(38,2), gross_margin double")).collect()
+    assert {tuple(r[1:]) for r in got} == {("EPNI", 2, D(40), 4.0, D(10), 0.4), ("Cash", 2, D(5), 1.0, D(5), 0.2), (None, 1, D(0), 2.0, D(0), None)}
+
+
+def test_plan_margins_add_up_to_the_item_margins(spark, sf_dir, tmp_path):
+    path, months = str(tmp_path / "margins"), [d(2025, 3, 31), d(2025, 4, 30)]
+    groups = jobs.plan_margins(spark, sf_dir, *months, path).groupBy("month_end").agg(F.sum("items"), F.sum("net_sales"), F.sum("gross_margin"))
+    whole = items.read_item_margins(spark, path, months).groupBy("month_end").agg(F.count("*"), F.sum("net_sales"), F.sum("gross_margin"))
+    want = {r[0]: (r[1], r[2], pytest.approx(r[3])) for r in whole.collect()}
+    assert len(want) == 2 and {r[0]: tuple(r[1:]) for r in groups.collect()} == want
+
+
+def test_stores_that_opened_or_closed_are_not_comparable(spark):
+    first = [d(2024 + m // 12, m % 12 + 1, 5) for m in range(14)]
+    rows = [sale(1, 1, day=x, sales="10.00" if x < d(2025, 1, 1) else "11.00") for x in first]
+    rows += [sale(2, 1, day=first[0], store="closed", sales="40.00"), sale(3, 1, day=first[12], store="new", sales="50.00")]
+    rows += [sale(4, 1, day=d(2025, 4, 1), store="new")]
+    got = [tuple(r) for r in comparable_stores.comparable_store_sales(sales_table(spark, rows)).orderBy("month").collect()]
+    assert got == [
+        (d(2025, 1, 1), 2, 1, D(61), D(50), pytest.approx(0.22), D(11), D(10), pytest.approx(0.1)),
+        (d(2025, 2, 1), 1, 1, D(11), D(10), pytest.approx(0.1), D(11), D(10), pytest.approx(0.1)),
+        (d(2025, 3, 1), 0, 0, D(0), D(10), -1.0, D(0), D(0), None),
+        (d(2025, 4, 1), 1, 0, D(10), D(10), 0.0, D(0), D(0), None)]
+    for short in (rows[:3], []):
+        assert not comparable_stores.comparable_store_sales(sales_table(spark, short)).collect()
