@@ -1,71 +1,48 @@
-"""Trailing sums over a gap-free month grid.
+"""Monthly values on a gap-free month grid, and trailing sums over it.
 
-Instead of a window over an ordered partition, each monthly value is
-exploded into the months whose trailing window contains it and grouped
-again.  The work is fully distributed whatever the number of keys, and a
-series with no key does not collapse into one task.
+A series has one row per month, so it stays short whatever the volume of the
+facts behind it.  Each series is gathered into one row, filled up to the same
+span of months, and summed by a window over its own months.  The facts are read
+and summed to months once; the span comes from the same shuffled sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _month_key(col, month_end: bool):
-    return F.last_day(col) if month_end else F.trunc(col, "month")
+def on_month_grid(monthly: DataFrame, keys, month_col: str, values, month_end: bool) -> DataFrame:
+    """Every key with every month from the first to the last of ``monthly``, and its values or nulls.
 
-
-def month_grid(monthly: DataFrame, keys, month_col: str, month_end: bool,
-               bounds: DataFrame | None = None) -> DataFrame:
-    """Every (key, month) from the first to the last month of ``bounds`` (default: of ``monthly``)."""
-    src = bounds if bounds is not None else monthly.select(month_col)
-    step = F.expr("interval 1 month")
+    ``monthly`` has at most one row per (keys, month).  Rows without a month give
+    their key a series and nothing else; a null key is a series of its own.
+    """
+    month = F.trunc(month_col, "month")
+    entry = F.when(month.isNotNull(), F.struct(month, F.struct(*values)))
+    # The values are counted only so that this reads the same columns as the series, whose shuffle Spark then reuses.
+    span = F.struct(F.min(month).alias("first"), F.max(month).alias("last"), *(F.count(v) for v in values)).alias("span")
+    held = F.map_from_entries(F.collect_list(entry)).alias("held")
     if keys:
-        # The bounds are scalar subqueries: computed once, then inlined as
-        # constants next to each distinct key, with no join at all.
-        lo = src.agg(F.min(month_col)).scalar()
-        hi = src.agg(F.max(month_col)).scalar()
-        grid = monthly.select(*keys).distinct()
+        series = monthly.groupBy(*keys).agg(held).select(*keys, "held", monthly.agg(span).scalar().alias("span"))
     else:
-        grid = src.agg(F.min(month_col).alias("lo"), F.max(month_col).alias("hi"))
-        lo, hi = F.col("lo"), F.col("hi")
-    months = F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), step)
-    grid = grid.select(*keys, F.explode(months).alias("m"))
-    return grid.select(*keys, _month_key(F.col("m"), month_end).alias(month_col))
+        series = monthly.agg(held, span)
+    months = F.sequence("span.first", "span.last", F.expr("interval 1 month"))
+    grid = series.select(*keys, "held", F.explode(months).alias("at"))
+    shown = F.last_day("at") if month_end else F.col("at")
+    found = grid.select(*keys, shown.alias(month_col), F.try_element_at("held", F.col("at")).alias("found"))
+    return found.select(*keys, month_col, *(F.col("found")[v].alias(v) for v in values))
 
 
 def trailing_sum_on_grid(monthly: DataFrame, keys, month_col: str, value: str, months: int = 12,
-                         month_end: bool = True, bounds: DataFrame | None = None) -> DataFrame:
+                         month_end: bool = True) -> DataFrame:
     """Monthly values on a gap-free grid with their trailing ``months``-month sums.
 
     ``monthly`` has one row per (keys, month).  Output columns: keys, month,
     ``value`` (0 where the grid month has no row), ``t12m`` and
     ``months_in_window`` (grid months inside the window, fewer at the start).
     """
-    grid = month_grid(monthly, keys, month_col, month_end, bounds)
-    src = bounds if bounds is not None else monthly.select(month_col)
-    start = src.agg(F.min(month_col)).scalar()
-    shifted = monthly.select(
-        *keys, F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("k"), F.col(value).alias("v"),
-        F.col(month_col).alias("src"))
-    shifted = shifted.select(*keys, _month_key(F.add_months("src", F.col("k")), month_end).alias(month_col), "v")
-    trail = shifted.groupBy(*keys, month_col).agg(F.sum("v").alias("t12m"))
-    # Keys are compared null-safely: a null key (e.g. an unknown family) is a series of its own.
-    vals = monthly.select(*[F.col(k).alias("_v_" + k) for k in keys], F.col(month_col).alias("_v_m"), value)
-    trl = trail.select(*[F.col(k).alias("_t_" + k) for k in keys], F.col(month_col).alias("_t_m"), "t12m")
-
-    def on(prefix, m):
-        cond = F.col(month_col) == F.col(m)
-        for k in keys:
-            cond = cond & F.col(k).eqNullSafe(F.col(prefix + k))
-        return cond
-
-    out = grid.join(vals, on("_v_", "_v_m"), "left").join(trl, on("_t_", "_t_m"), "left")
-    elapsed = F.months_between(F.trunc(month_col, "month"), F.trunc(start, "month")).cast("int") + 1
-    return out.select(
-        *keys, month_col,
-        F.coalesce(F.col(value), F.lit(0)).alias(value),
-        F.coalesce(F.col("t12m"), F.lit(0)).alias("t12m"),
-        F.least(elapsed, F.lit(months)).alias("months_in_window"),
-    )
+    grid = on_month_grid(monthly, keys, month_col, [value], month_end)
+    grid = grid.withColumn(value, F.coalesce(value, F.lit(0)))
+    window = Window.partitionBy(*keys).orderBy(month_col).rowsBetween(1 - months, Window.currentRow)
+    return grid.select("*", F.sum(value).over(window).alias("t12m"), F.count("*").over(window).alias("months_in_window"))

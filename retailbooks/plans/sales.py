@@ -14,7 +14,7 @@ from ..functions import rules
 from ..functions.numeric import MONEY_SUM, VOLUME_SUM
 from ..functions.periods import Periods
 from ..operators.joins import lookup
-from ..operators.trailing import trailing_sum_on_grid
+from ..operators.trailing import on_month_grid, trailing_sum_on_grid
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import Tables
 
@@ -221,11 +221,11 @@ def join_key_fanout(tables: Tables) -> DataFrame:
     parts = []
     for name, key in specs:
         df = tables[name]
-        whole_row = F.struct(*[F.col(c) for c in df.columns])
-        k = df.where(F.greatest(*[F.col(c).isNull() for c in key]) == F.lit(False)) if len(key) > 1 else \
-            df.where(F.col(key[0]).isNotNull())
-        g = k.groupBy(*key).agg(F.count("*").alias("rows"), F.count_distinct(whole_row).alias("variants"))
-        g = g.where(F.col("rows") > 1)
+        # Keys come first, so that whole rows are only compared where a key repeats.
+        keyed = df.dropna(subset=key)
+        repeated = keyed.groupBy(*key).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+        rows = keyed.select(*key, F.struct(*df.columns).alias("whole")).join(repeated, key)
+        g = rows.groupBy(*key, "rows").agg(F.count_distinct("whole").alias("variants"))
         parts.append(g.select(F.lit(name).alias("table_name"),
                               F.concat_ws("|", *[F.col(c).cast("string") for c in key]).alias("key_text"),
                               F.col("rows").cast("bigint").alias("rows"),
@@ -244,10 +244,9 @@ def sales_invoice_reconciliation(tables: Tables) -> DataFrame:
         F.count(F.when(F.col("trans_code_id") == rules.COMPLETED_TRANS_CODE, 1)).alias("invoices"))
     b = sd.groupBy(F.last_day("trans_date").alias("month_end")).agg(
         F.sum("net_sales").alias("item_net_sales"), F.count("*").alias("item_rows"))
-    bounds = a.select("month_end").unionByName(b.select("month_end"))
-    from ..operators.trailing import month_grid
-    grid = month_grid(bounds, [], "month_end", True)
-    out = grid.join(a, "month_end", "left").join(b, "month_end", "left")
+    measures = ["invoiced", "invoices", "item_net_sales", "item_rows"]
+    both = a.unionByName(b, allowMissingColumns=True).groupBy("month_end").agg(*(F.max(c).alias(c) for c in measures))
+    out = on_month_grid(both, [], "month_end", measures, True)
     invoiced = F.coalesce("invoiced", F.lit(0)).cast(MONEY_SUM)
     item = F.coalesce("item_net_sales", F.lit(0)).cast(MONEY_SUM)
     return out.select("month_end", invoiced.alias("invoiced"), item.alias("item_net_sales"),
@@ -261,28 +260,25 @@ def monthly_net_sales(tables: Tables) -> DataFrame:
     sd = tables["sales_detail"]
     m = sd.groupBy(F.trunc("trans_date", "month").alias("month")).agg(
         F.sum("net_sales").alias("net_sales"), F.count("*").alias("rows"))
-    from ..operators.trailing import month_grid
-    grid = month_grid(m, [], "month", False)
-    out = grid.join(m, "month", "left")
+    out = on_month_grid(m, [], "month", ["net_sales", "rows"], False)
     return out.select("month", F.coalesce("net_sales", F.lit(0)).cast(MONEY_SUM).alias("net_sales"),
                       F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
 def _trailing_with_prior(tables: Tables) -> DataFrame:
-    """Trailing sums beside those of a year earlier, each with the months that its window holds."""
-    monthly = monthly_net_sales(tables)
-    t = trailing_sum_on_grid(monthly, [], "month", "net_sales", 12, month_end=False)
-    prior = t.select(F.add_months("month", 12).alias("month"), F.col("t12m").alias("prior_t12m"),
-                     F.col("months_in_window").cast("int").alias("months_in_prior_window"))
-    out = t.join(prior, "month", "left")
-    return out.select("month", F.col("t12m").cast(MONEY_SUM).alias("t12m_net_sales"),
-                      F.col("months_in_window").cast("int").alias("months_in_window"),
-                      F.col("prior_t12m").cast(MONEY_SUM).alias("prior_t12m_net_sales"), "months_in_prior_window")
+    """Month net sales and trailing sums beside those of a year earlier, each with the months that its window holds."""
+    t = trailing_sum_on_grid(monthly_net_sales(tables), [], "month", "net_sales", 12, month_end=False)
+    in_window = F.col("months_in_window").cast("int")
+    a_year_ago = lambda c: F.lag(c, 12).over(Window.orderBy("month"))
+    return t.select("month", "net_sales", F.col("t12m").cast(MONEY_SUM).alias("t12m_net_sales"),
+                    in_window.alias("months_in_window"),
+                    a_year_ago("t12m").cast(MONEY_SUM).alias("prior_t12m_net_sales"),
+                    a_year_ago(in_window).alias("months_in_prior_window"))
 
 
 def trailing_12m_net_sales(tables: Tables) -> DataFrame:
     """Trailing twelve-month net sales per month, with the same sum a year earlier."""
-    return _trailing_with_prior(tables).drop("months_in_prior_window")
+    return _trailing_with_prior(tables).drop("net_sales", "months_in_prior_window")
 
 
 def t12m_dashboard(tables: Tables) -> DataFrame:
@@ -292,8 +288,7 @@ def t12m_dashboard(tables: Tables) -> DataFrame:
     change between them and its ratio (both null unless the prior window holds
     twelve months; the ratio also where that sum is zero), and whether the window is complete.
     """
-    monthly = monthly_net_sales(tables)
-    t = _trailing_with_prior(tables).join(monthly.select("month", "net_sales"), "month")
+    t = _trailing_with_prior(tables)
     prior = F.when(F.col("months_in_prior_window") == 12, F.col("prior_t12m_net_sales"))
     change = (F.col("t12m_net_sales") - prior).cast(MONEY_SUM)
     full = F.col("months_in_window") == 12
@@ -308,8 +303,7 @@ def trailing_12m_family_net_sales(tables: Tables) -> DataFrame:
     sd = with_family(tables["sales_detail"].select("trans_date", "category_id", "net_sales"), tables)
     monthly = sd.groupBy("family", F.trunc("trans_date", "month").alias("month")).agg(
         F.sum("net_sales").alias("net_sales"))
-    span = tables["sales_detail"].select(F.trunc("trans_date", "month").alias("month"))
-    t = trailing_sum_on_grid(monthly, ["family"], "month", "net_sales", 12, month_end=False, bounds=span)
+    t = trailing_sum_on_grid(monthly, ["family"], "month", "net_sales", 12, month_end=False)
     return t.select("family", "month", F.col("net_sales").cast(MONEY_SUM).alias("net_sales"),
                     F.col("t12m").cast(MONEY_SUM).alias("t12m_net_sales"))
 

@@ -19,6 +19,7 @@ from ..plans.plan_sales import attach_plans
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import Tables
 from ..functions import rules
+from .batches import write_batch
 
 
 def _merge(spark: SparkSession, tables: Tables, partial_path: str, daily_path: str):
@@ -32,9 +33,7 @@ def _merge(spark: SparkSession, tables: Tables, partial_path: str, daily_path: s
             F.coalesce("group_name", F.lit("Cash")).alias("group_name"),
             "order_id").agg(F.sum("tot_invc_amt").alias("amount"), F.count("*").alias("rows"))
         part = part.withColumn("month_end", F.last_day("invoice_date")).withColumn("batch_id", F.lit(batch_id))
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month_end", "batch_id").parquet(partial_path))
-        months = [r.month_end for r in part.select("month_end").distinct().collect()]
+        months = write_batch(part, partial_path, batch_id)
         if not months:
             return
         p = spark.read.parquet(partial_path).where(F.col("month_end").isin(*months))
@@ -42,7 +41,7 @@ def _merge(spark: SparkSession, tables: Tables, partial_path: str, daily_path: s
             F.sum("amount").cast(MONEY_SUM).alias("amount"),
             F.count_distinct("order_id").cast("bigint").alias("orders"),
             F.sum("rows").cast("bigint").alias("rows"))
-        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (daily.hint("rebalance", "month_end").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_end").parquet(daily_path))
     return merge
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..plans.sales import invoice_current_state
 from ..sources.schemas import SCHEMAS
+from .batches import write_batch
 
 STATE_COLS = [f.name for f in SCHEMAS["invoice_headers"].fields]
 
@@ -24,15 +25,13 @@ def _merge_batch(spark: SparkSession, versions_path: str, current_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*STATE_COLS).distinct().withColumn("month_end", F.last_day("invoice_date")) \
             .withColumn("batch_id", F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month_end", "batch_id").parquet(versions_path))
-        months = [r.month_end for r in rows.select("month_end").distinct().collect()]
+        months = write_batch(rows, versions_path, batch_id)
         if not months:
             return
         versions = spark.read.parquet(versions_path).where(F.col("month_end").isin(*months))
         current = invoice_current_state(versions.select(*STATE_COLS)).withColumn(
             "month_end", F.last_day("invoice_date"))
-        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (current.hint("rebalance", "month_end").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_end").parquet(current_path))
     return merge
 

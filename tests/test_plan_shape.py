@@ -70,6 +70,17 @@ def test_histories_scan_facts_once(spark, sf_dir):
     assert _scans(ps, "invoice_headers") == 1
 
 
+def test_trailing_views_read_their_fact_once(spark, sf_dir):
+    from retailbooks.plans import sales
+    t = Tables(spark, sf_dir)
+    views = {sales.monthly_net_sales: "sales_detail", sales.trailing_12m_net_sales: "sales_detail",
+             sales.t12m_dashboard: "sales_detail", sales.trailing_12m_family_net_sales: "sales_detail",
+             sales.sales_invoice_reconciliation: "sales_detail", plan_sales.trailing_12m_plan_sales: "invoice_headers"}
+    for view, fact in views.items():
+        with large_cluster_plan(spark):
+            assert _scans(_plan(view(t)), fact) == 1, view.__name__
+
+
 def test_item_pipeline_shuffles_item_rows_by_order_id_once(spark, sf_dir):
     from retailbooks.functions.periods import Periods
     t = Tables(spark, sf_dir)
