@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from retailbooks.llm.rolling import Rolling, flat, mix, words
 from retailbooks.llm.stages import finished, stored
@@ -40,6 +40,8 @@ FREQUENT = 10_000
 #: Bytes of stretches after which a task starts a new suffix family with the next k-gram.
 FAMILY_BYTES = 1 << 25
 
+#: The columns that take the place of a text.
+ADDED = ["n_bytes", "removed", "kept", "passages"]
 # Where by_word is true, places count bytes of the coded words in place of those of the text.
 ANCHOR = "key long, gram long, whole long, start long, starts long, by_word boolean"
 STRETCH = "key long, gram long, share long, shares long, start long, by_word boolean, wanted boolean, stretch binary"
@@ -141,7 +143,7 @@ class SuffixFamily:
         return np.concatenate(repeated)
 
 
-def _anchored(rows: DataFrame, length: int, coded_length: int) -> DataFrame:
+def anchored(rows: DataFrame, length: int, coded_length: int) -> DataFrame:
     """The anchors of every text, and of its coded words unless their length is 0. rows: key, text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,12 +252,23 @@ def _runs(spans: list[dict]) -> list[dict]:
     return runs
 
 
-def _cut(rows: DataFrame, added: StructType, cut_words: bool) -> DataFrame:
-    """Take the covered bytes out of every text. rows: row, text, covered (list of start, end and by_word, or null).
+def keyed(docs: DataFrame, text: str) -> DataFrame:
+    """key, text (never null) and row, the other columns that no new one replaces."""
+    docs = docs.drop(*ADDED)
+    key = free_name(docs, "row_key")
+    return with_row_key(docs, key).select(
+        F.struct(*(c for c in docs.columns if c != text)).alias("row"), F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")
+    )
 
-    What is left is returned as bytes, or where `added` asks for a string, as the whole characters among them.
+
+def cut(rows: DataFrame, covered: DataFrame, as_text: bool, cut_words: bool = True) -> DataFrame:
+    """Take the covered bytes out of every text. rows: row, key, text; covered: key, covered (list of start, end and by_word).
+
+    What is left is returned as bytes, or with `as_text` as the whole characters among them.
     """
-    whole = added["kept"].dataType == StringType()
+    span = StructType().add("start", LongType()).add("end", LongType())
+    kinds = [LongType(), ArrayType(span), StringType() if as_text else BinaryType(), ArrayType(span)]
+    out = StructType([rows.schema["row"], *(StructField(name, kind) for name, kind in zip(ADDED, kinds, strict=True))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -268,12 +281,13 @@ def _cut(rows: DataFrame, added: StructType, cut_words: bool) -> DataFrame:
                 sizes.append(len(data))
                 removed.append(runs)
                 left = [data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
-                kept.append("".join(x.decode(errors="ignore") for x in left) if whole else b"".join(left))
+                kept.append("".join(x.decode(errors="ignore") for x in left) if as_text else b"".join(left))
             spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            columns = [pa.array(sizes, pa.int64()), pa.array(removed, spans), pa.array(kept, pa.string() if whole else pa.binary()), pa.array(passages, spans)]
-            yield pa.RecordBatch.from_arrays([part.column("row"), *columns], names=["row", *added.names])
+            columns = [pa.array(sizes, pa.int64()), pa.array(removed, spans), pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(passages, spans)]
+            yield pa.RecordBatch.from_arrays([part.column("row"), *columns], names=out.names)
 
-    return rows.mapInArrow(run, StructType([rows.schema["row"], *added.fields]))
+    texts = rows.join(covered.hint("merge"), "key", "left").select("row", "text", "covered")
+    return texts.mapInArrow(run, out).select("row.*", *ADDED)
 
 
 def _among(found: DataFrame, counted: DataFrame, on: list[str]) -> DataFrame:
@@ -289,15 +303,13 @@ def _among(found: DataFrame, counted: DataFrame, on: list[str]) -> DataFrame:
     return found.join(frequent, on, "leftsemi").unionByName(others)
 
 
-def _shared_anchors(rows: DataFrame, length: int, coded_length: int) -> DataFrame:
-    """The anchors whose k-gram stands in several places."""
-    found = stored(_anchored(rows.select("key", "text"), length, coded_length))
+def shared_anchors(found: DataFrame) -> DataFrame:
+    """The anchors, of those found, whose k-gram stands in several places."""
     return _among(found, stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")), ["gram"])
 
 
-def _covered(rows: DataFrame, length: int, coded_length: int) -> DataFrame:
-    """Per key of a text with repeated passages, what they cover: start, end and by_word. rows: key, text."""
-    shared = finished(rows.sparkSession, lambda: _shared_anchors(rows, length, coded_length))
+def covered_by_repeats(rows: DataFrame, shared: DataFrame, length: int, coded_length: int) -> DataFrame:
+    """Per key of a text with repeated passages, what they cover: start, end and by_word. rows: key, text; shared: their shared anchors."""
     kinds = stored(shared.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "starts", "by_word")).alias("at")))
     long = F.when(F.col("by_word"), coded_length).otherwise(length)
     passage = [F.col("start"), (F.col("start") + F.col("starts") - 1 + long).alias("end"), F.col("by_word")]
@@ -327,15 +339,11 @@ def without_repeats(
     of such words; without `cut_words` they are listed only, and stay in the text.
     """
     coded_length = n_words * CODE
-    span = StructType().add("start", LongType()).add("end", LongType())
-    added = StructType().add("n_bytes", LongType()).add("removed", ArrayType(span)).add("kept", StringType() if as_text else BinaryType())
-    added = added.add("passages", ArrayType(span))
-    docs = docs.drop(*added.names)
-    key = free_name(docs, "row_key")
-    rows = with_row_key(docs, key).select(
-        F.struct(*(c for c in docs.columns if c != text)).alias("row"), F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")
-    )
     # Stored with their keys: a later job could divide the input in another way, after a loss of executors.
-    rows = stored(rows)
-    covered = finished(docs.sparkSession, lambda: _covered(rows, length, coded_length))
-    return _cut(rows.join(covered.hint("merge"), "key", "left").select("row", "text", "covered"), added, cut_words).select("row.*", *added.names)
+    rows = stored(keyed(docs, text))
+
+    def covered() -> DataFrame:
+        shared = finished(docs.sparkSession, lambda: shared_anchors(stored(anchored(rows.select("key", "text"), length, coded_length))))
+        return covered_by_repeats(rows, shared, length, coded_length)
+
+    return cut(rows, finished(docs.sparkSession, covered), as_text, cut_words)
