@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Rows a lookup may have and still be broadcast to every executor.
 LOOKUP_ROW_LIMIT = 200_000
+# Rows that one task groups by whole records, which take about a kilobyte each there.
+RECORD_ROWS = 100_000
 
 
 def rows_within(frames: dict[str, DataFrame], limit: int = LOOKUP_ROW_LIMIT) -> dict[str, bool]:
@@ -46,6 +48,15 @@ def lookup(df: DataFrame, tables, name: str) -> DataFrame:
     return F.broadcast(df) if tables.is_small(name) else df
 
 
+def dealt_by_order(df: DataFrame) -> DataFrame:
+    """Rows partitioned by order id into as many parts as their number calls for.
+
+    Grouping whole records keeps nearly every row in memory, so a fixed number of parts would need
+    more memory per task with every row that a table gains.
+    """
+    return df.repartition(-(-df.count() // RECORD_ROWS) or 1, "order_id")
+
+
 def key_multiplicity(df: DataFrame, key: str, alias: str) -> DataFrame:
     """Rows per key of a lookup: joining it and multiplying replays a fan-out join without its rows."""
     return df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(alias)).agg(

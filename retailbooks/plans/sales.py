@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.numeric import MONEY_SUM, VOLUME_SUM
 from ..functions.periods import Periods
-from ..operators.joins import lookup
+from ..operators.joins import dealt_by_order, lookup
 from ..operators.trailing import on_month_grid, trailing_sum_on_grid
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import Tables
@@ -52,7 +52,7 @@ def sales_detail_repeats(tables: Tables) -> DataFrame:
     # Grouping by every business column compares nulls as equal.  Records are
     # almost all distinct, so rows are partitioned by order id once and grouped
     # within partitions, with no second shuffle.
-    sd = tables["sales_detail"].repartition("order_id")
+    sd = dealt_by_order(tables["sales_detail"])
     g = sd.groupBy(*SALES_RECORD).agg(F.count("*").alias("copies"),
                                       F.count_distinct("loaded_at").alias("load_times"))
     g = g.where(F.col("copies") > 1)
@@ -64,7 +64,7 @@ def sales_detail_repeats(tables: Tables) -> DataFrame:
 
 def sales_detail_current_state(tables: Tables) -> DataFrame:
     """One row per distinct sales record at its latest load time, with its copy count."""
-    return tables["sales_detail"].repartition("order_id").groupBy(*SALES_RECORD).agg(
+    return dealt_by_order(tables["sales_detail"]).groupBy(*SALES_RECORD).agg(
         F.max("loaded_at").alias("loaded_at"), F.count("*").cast("bigint").alias("copies")
     ).select(*SALES_COLS, "copies")
 
@@ -81,7 +81,7 @@ def invoice_current_state(invoices: DataFrame) -> DataFrame:
     rest = [c for c in INVOICE_COLS if c not in key and c not in ("loaded_at", "tot_invc_amt")]
     # Partitioned by order id once: de-duplication and the per-key pick both
     # run within partitions.
-    versions = invoices.repartition("order_id").select(
+    versions = dealt_by_order(invoices).select(
         *key, F.struct(*[c for c in INVOICE_COLS if c not in key]).alias("v")).distinct()
     g = versions.groupBy(*key).agg(
         F.max(F.struct(F.col("v.loaded_at"), F.col("v.tot_invc_amt"), *[F.col("v." + c) for c in rest])).alias("w"),

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import dealt_by_order
 from ..storage import stored_table
 from .schemas import SCHEMAS
 
@@ -40,7 +41,7 @@ def _touched_months(rows: DataFrame, date: str):
 
 
 def merge_invoice_versions(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    new = rows.select(*INVOICE_COLS).repartition("order_id").distinct().withColumn(
+    new = dealt_by_order(rows.select(*INVOICE_COLS)).distinct().withColumn(
         "month_end", F.last_day("invoice_date"))
     months = _touched_months(rows, "invoice_date")
     if months:
@@ -55,7 +56,7 @@ def merge_invoice_versions(spark: SparkSession, rows: DataFrame, path: str) -> D
 
 
 def merge_sales_loads(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    new = rows.repartition("order_id").groupBy(*SALES_COLS).agg(F.count("*").alias("n")).withColumn(
+    new = dealt_by_order(rows).groupBy(*SALES_COLS).agg(F.count("*").alias("n")).withColumn(
         "month_end", F.last_day("trans_date"))
     months = _touched_months(rows, "trans_date")
     if months:
@@ -72,6 +73,6 @@ def merge_sales_loads(spark: SparkSession, rows: DataFrame, path: str) -> DataFr
 
 def sales_current_state(loads: DataFrame) -> DataFrame:
     """One row per sales record: newest load time and total copies over all loads."""
-    return loads.repartition("order_id").groupBy(*SALES_RECORD).agg(
+    return dealt_by_order(loads).groupBy(*SALES_RECORD).agg(
         F.max("loaded_at").alias("loaded_at"), F.sum("n").cast("bigint").alias("copies")
     ).select(*SALES_COLS, "copies")

@@ -10,7 +10,8 @@ import datetime as dt
 import re
 from contextlib import contextmanager
 
-from retailbooks.plans import margin, plan_sales
+from retailbooks.operators import joins
+from retailbooks.plans import margin, plan_sales, sales
 from retailbooks.sources.tables import Tables
 
 
@@ -160,3 +161,10 @@ def test_no_pair_producing_joins(spark, sf_dir):
         plan = _plan(getattr(jobs, name)(spark, sf_dir))
         assert "CartesianProduct" not in plan, name
         assert "NestedLoopJoin" not in plan, name
+
+
+def test_whole_records_are_grouped_in_more_parts_when_there_are_more_rows(spark, sf_dir, monkeypatch):
+    sd = Tables(spark, sf_dir)["sales_detail"]
+    monkeypatch.setattr(joins, "RECORD_ROWS", 500, raising=False)
+    parts = sales.sales_detail_repeats(Tables(spark, frames={"sales_detail": sd})).rdd.getNumPartitions()
+    assert parts >= sd.count() / 500
