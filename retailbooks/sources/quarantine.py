@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.joins import lookup
+from ..operators.joins import lookup, rows_within
 from .schemas import SCHEMAS
 from .tables import Tables
 
@@ -36,7 +36,11 @@ def with_faults(tables: Tables) -> DataFrame:
     rows = sd.join(lookup(categories, tables, "categories"), c("category_id") == c("known_category"), "left")
     # Each product is looked up once; the sales rows then meet only the few that are unknown, never the hot one.
     unknown = sd.select("product_id").distinct().join(tables["products"].select("product_id"), "product_id", "left_anti")
-    rows = rows.join(unknown.select(c("product_id").alias("unknown_product")), c("product_id") == c("unknown_product"), "left")
+    unknown = unknown.select(c("product_id").alias("unknown_product"))
+    # They are counted first: Spark would shuffle the sales rows for this join before it knows how few they are.
+    if rows_within({"products": unknown})["products"]:
+        unknown = F.broadcast(unknown)
+    rows = rows.join(unknown, c("product_id") == c("unknown_product"), "left")
     invoices = tables["invoice_headers"].select(c("order_id").alias("known_order"), c("source_id").alias("known_source")).distinct()
     rows = rows.join(invoices, (c("order_id") == c("known_order")) & (c("source_id") == c("known_source")), "left")
     faults = {

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from retailbooks.operators import joins
 from retailbooks.plans import margin, plan_sales, sales
+from retailbooks.sources import quarantine
 from retailbooks.sources.tables import Tables
 
 
@@ -168,3 +169,10 @@ def test_whole_records_are_grouped_in_more_parts_when_there_are_more_rows(spark,
     monkeypatch.setattr(joins, "RECORD_ROWS", 500, raising=False)
     parts = sales.sales_detail_repeats(Tables(spark, frames={"sales_detail": sd})).rdd.getNumPartitions()
     assert parts >= sd.count() / 500
+
+
+def test_the_check_of_sales_rows_shuffles_them_by_order_only(spark, sf_dir):
+    with large_cluster_plan(spark):
+        plan = _plan(quarantine.with_faults(Tables(spark, sf_dir)))
+    assert re.search(r"BroadcastHashJoin \[product_id#\d+L?\], \[unknown_product#", plan)
+    assert len(re.findall(r"SortMergeJoin \[order_id#", plan)) == 1
