@@ -74,7 +74,8 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     """Row, k-gram hash, hash of the whole stretch, first passage and number of passages of every anchor.
 
     `bounds`: where each text begins in `data` (and the end); a blank follows every text. An anchor is the
-    leftmost smallest k-gram of one passage or of several in a row.
+    leftmost smallest k-gram of one passage or of several in a row. A line said over and over gives equal stretches
+    one after the other; the second then stands for all that follow, so that two anchors tell of any number.
     """
     gram = max(1, length // GRAM_SHARE)
     wide = length - gram + 1
@@ -111,9 +112,15 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     first = np.flatnonzero(new & inside)
     breaks = np.flatnonzero(new | ~inside)
     last = np.append(breaks, len(begins))[np.searchsorted(breaks, first, side="right")]
-    whole = rolling.between(first, last - 1 + length)
+    whole = mix(rolling.between(first, last - 1 + length) + (place[first] - first).astype(np.uint64))
     row = np.searchsorted(bounds, first, side="right") - 1
-    return row, hashes[place[first]], mix(whole + (place[first] - first).astype(np.uint64)), first - bounds[row], last - first
+
+    # Stretches that equal the two before them are left to the second of these.
+    alike = (whole[1:] == whole[:-1]) & (row[1:] == row[:-1])
+    own = np.ones(len(row), bool)
+    own[2:] = ~(alike[1:] & alike[:-1])
+    row, first, whole, last = row[own], first[own], whole[own], last[np.roll(own, -1)]
+    return row, hashes[place[first]], whole, first - bounds[row], last - first
 
 
 class SuffixFamily:

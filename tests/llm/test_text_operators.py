@@ -72,6 +72,18 @@ def test_repeats_match_a_search_of_every_passage(spark, docs, texts, monkeypatch
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+@pytest.mark.parametrize("n_words", [0, 6])
+def test_a_line_said_over_and_over_gives_few_anchors(spark, n_words):
+    # Made-up texts: a short line many times over, one letter many times over, and the line as often as a passage needs.
+    line = " so it goes"
+    texts = [f"one{line * 500}, end", f"two{line * 900}", "x" * 3000, f"six{line * 6}."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    found = repeats.anchored(rows, 40, n_words * repeats.CODE).groupBy("key", "by_word").count().collect()
+    assert max(r["count"] for r in found) < 10
+    left = by_id(repeats.without_repeats(rows.withColumnRenamed("key", "doc_id"), 40, as_text=True, n_words=n_words), "kept")
+    assert left == {0: "one, end", 1: "two", 2: "", 3: "six."}
+
+
 def test_repeats_as_text_hold_no_divided_characters(spark):
     # Made up: the second bytes of é and è differ, their first ones don't.
     rows = spark.createDataFrame([(1, "x" * 20 + "é"), (2, "x" * 20 + "è"), (3, "y")], "doc_id long, text string")
