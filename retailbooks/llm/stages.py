@@ -8,8 +8,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Spark's setting that removes shuffle files at the end of a query.
-CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Spark's settings while a table is written. Shuffle files are removed at the end of the query. Python tasks get their
+#: rows in batches of about so many bytes, since the executor and its Python workers each hold one or two of them.
+WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 21),
+}
 
 #: The tables stored so far by each job under way, the innermost last.
 _steps: list[list[str]] = []
@@ -30,12 +34,14 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
-    before = spark.conf.get(CLEAN_UP)
-    spark.conf.set(CLEAN_UP, "true")
+    before = {name: spark.conf.get(name) for name in WRITING}
+    for name, value in WRITING.items():
+        spark.conf.set(name, value)
     try:
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(CLEAN_UP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     if _steps:
         _steps[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text that a Python task works on at once; a single longer text is taken alone.
-SLICE_BYTES = 1 << 21
+#: Hashes of every place in a text take up to a hundred times its size meanwhile.
+SLICE_BYTES = 1 << 19
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
